@@ -6,7 +6,6 @@ import math
 import os
 
 import duckdb
-import pandas as pd
 
 TABLES = ("ad_train", "ad_test_a", "ad_test_b", "log_lines", "row_blocklist", "shop_blocklist")
 
@@ -32,16 +31,19 @@ def _norm(v):
     return v
 
 
-def rows_of(pdf: pd.DataFrame) -> list[tuple]:
-    pdf = pdf.astype(object).where(pd.notna(pdf), None)
-    return sorted((tuple(_norm(v) for v in r) for r in pdf.itertuples(index=False)),
-                  key=lambda t: tuple((x is None, str(type(x)), x if x is not None else 0) for x in t))
+def rows_of(rows) -> list[tuple]:
+    normed = [tuple(_norm(v) for v in r) for r in rows]
+    return sorted(normed, key=lambda t: tuple(
+        (x is None, str(type(x)), x if x is not None else 0) for x in t))
 
 
 def assert_matches(spark_df, sql: str, data_dir: str, rel: float = 1e-9):
-    got = spark_df.toPandas()
-    want = duck(data_dir).execute(sql).df()
-    assert list(got.columns) == list(want.columns), (list(got.columns), list(want.columns))
+    got_cols = spark_df.columns
+    got = spark_df.collect()
+    res = duck(data_dir).execute(sql)
+    want_cols = [d[0] for d in res.description]
+    want = res.fetchall()
+    assert list(got_cols) == want_cols, (list(got_cols), want_cols)
     g, w = rows_of(got), rows_of(want)
     assert len(g) == len(w), (len(g), len(w))
     for a, b in zip(g, w):
