@@ -101,6 +101,10 @@ def exact_quantiles(long: DataFrame, group: str, value: str, probs: Sequence[flo
     freq = long.filter(F.col(value).isNotNull()).groupBy(group, value).agg(
         F.count(F.lit(1)).alias("__cnt"))
     cum = with_cumulative_weight(freq, [group, value], "__cnt", "__cum")
+    # The running sum spans all groups; rebase it on each group's first row.
+    starts = cum.groupBy(group).agg(F.min(F.col("__cum") - F.col("__cnt")).alias("__start"))
+    cum = cum.join(F.broadcast(starts), group).withColumn(
+        "__cum", F.col("__cum") - F.col("__start")).drop("__start")
     totals = freq.groupBy(group).agg(F.sum("__cnt").alias("__n"))
     prob_rows = F.array(*[F.lit(float(p)) for p in probs])
     # Two wanted positions per probability: floor and ceiling of q (n-1).
@@ -108,7 +112,7 @@ def exact_quantiles(long: DataFrame, group: str, value: str, probs: Sequence[flo
         group, "p", (F.col("p") * (F.col("__n") - 1)).alias("__at"))
     targets = targets.select(
         group, "p", "__at",
-        F.explode(F.array(F.floor("__at"), F.ceil("__at"))).cast("long").alias("__k"))
+        F.explode(F.array(F.floor("__at").cast("long"), F.ceil("__at").cast("long"))).alias("__k"))
     # The targets are a few rows per group; broadcast them and keep each value
     # row whose cumulative range [cum - cnt, cum - 1] covers a wanted position.
     t = F.broadcast(targets.withColumnRenamed(group, "__g"))
