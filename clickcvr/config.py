@@ -1,4 +1,4 @@
-"""Settings of the click log and the preset that reproduces the original job.
+"""Settings of the click log and the preset of the scoring job.
 
 Everything that is a property of one particular log (its clock, its first day,
 the day roles, thresholds chosen by inspecting it) lives here and is passed to
@@ -128,7 +128,7 @@ MODEL_FEATURES = ENCODED_FEATURES + SCALED_FEATURES
 
 @dataclass(frozen=True)
 class TreeSettings:
-    """Boosted-tree settings of the original model."""
+    """Boosted-tree settings of the scoring model."""
 
     learning_rate: float = 0.01
     max_trees: int = 20000
@@ -161,7 +161,7 @@ class LogConfig:
     # Labelled days the per-day statistic maps are fitted on.
     map_days: tuple[int, ...] = (1, 2, 3, 4, 5, 6, 7)
     # Which fitted day a row's day-keyed map lookup reads: "rotate" reads day
-    # (day mod 7) + 1 as the original job does, "previous" the day before.
+    # (day mod 7) + 1 (the preset), "previous" the day before.
     day_map: str = "rotate"
     # Burst threshold per day; days not listed use ``burst_default``.
     burst_threshold: dict[int, int] = field(

@@ -47,7 +47,7 @@ def local_minute(epoch_seconds: Column | str, tz: str = PRESET.tz) -> Column:
 
 
 def weekday_code(epoch_seconds: Column | str, tz: str = PRESET.tz) -> Column:
-    """Weekday as the original features number it: Tuesday 1 ... Sunday 6, Monday 7.
+    """Weekday code of the features: Tuesday 1 ... Sunday 6, Monday 7.
 
     ``weekday`` gives Monday 0 ... Sunday 6; only Monday is moved, to 7.
     """

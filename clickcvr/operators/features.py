@@ -16,6 +16,7 @@ from clickcvr.functions.recode import bucket_user_star
 from clickcvr.functions.time import with_time_parts
 from clickcvr.operators.joins import attach_group_count, left_join_per_key
 from clickcvr.operators.stats import StatMaps
+from clickcvr.session import cut_lineage
 
 
 def item_day_count(df: DataFrame) -> DataFrame:
@@ -69,8 +70,8 @@ def user_shop_burst(df: DataFrame, cfg: LogConfig = PRESET) -> DataFrame:
 def map_day(cfg: LogConfig = PRESET, mode: str | None = None):
     """The fitted day a row's day-keyed lookup reads.
 
-    ``rotate``: day (day mod 7) + 1, as the original job indexes its list of
-    seven days (so training rows read the next day's labels).  ``previous``:
+    ``rotate``: day (day mod 7) + 1, the preset's lookup into its seven
+    fitted days (so training rows read the next day's labels).  ``previous``:
     the day before, which never reads a row's own or a later day.
     """
     mode = mode or cfg.day_map
@@ -137,10 +138,13 @@ def build_features(rows: DataFrame, maps: StatMaps, cfg: LogConfig = PRESET,
     Time parts, then the role filter (days outside the roles vanish), then the
     per-day counts over all given rows together, the five map joins, list
     tokens and the star bucket.  Rows whose positive-review rate is NULL are
-    dropped, as the original job does (the -1 code is a value and stays).
+    dropped (the -1 code is a value and stays).
     """
     timed = with_time_parts(rows, cfg).withColumn("role", role_of_day(cfg))
     timed = timed.filter(F.col("role").isNotNull())
+    # Every count below aggregates these rows and joins back to them: write
+    # them once rather than recompute the cleaning for each.
+    timed = cut_lineage(timed)
     counted = user_shop_burst(user_day_count(item_day_count(timed)), cfg)
     joined = attach_stat_maps(attach_day_maps(counted, maps, cfg), maps)
     out = joined.select(

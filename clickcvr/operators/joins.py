@@ -32,37 +32,40 @@ def null_safe_condition(left: DataFrame, right: DataFrame, keys: Sequence[str],
 
 def left_join_per_key(rows: DataFrame, per_key: DataFrame, keys: Sequence[str],
                       weight: str, hot_keys: int = HOT_KEYS) -> DataFrame:
-    """Left-join ``per_key`` (one row per key) onto ``rows`` with hot-key splitting.
+    """Left-join ``per_key`` (one row per key) onto ``rows`` without a hot reducer.
 
     ``weight`` is a column of ``per_key`` that measures how many ``rows``
     carry the key (a row count).  The ``hot_keys`` keys of largest weight are
-    broadcast and joined without a shuffle; the other rows take a shuffle
-    join, in which no key can hold more rows than the lightest hot key.
-    NULL keys match each other.  Row count and columns of ``rows`` are kept;
-    the value columns of ``per_key`` are added.
+    broadcast (at most that many rows, whatever the log's size) and their
+    values attached map-side.  The remaining keys take one shuffle join, in
+    which the hot rows carry a row-hash salt: they match nothing there and
+    spread evenly over all reducers instead of landing on one.  NULL keys
+    match each other.  Row count and columns of ``rows`` are kept; the value
+    columns of ``per_key`` are added.
     """
     keys = list(keys)
     values = [c for c in per_key.columns if c not in keys]
-    hot_flag = "__hot"
     hot_names = [f"__hk{i}" for i in range(len(keys))]
     hot = per_key.orderBy(F.desc(weight)).limit(hot_keys).select(
         *[F.col(k).alias(h) for k, h in zip(keys, hot_names)],
         *[F.col(v).alias(f"__hv_{v}") for v in values],
-        F.lit(True).alias(hot_flag),
+        F.lit(True).alias("__hot"),
     )
     hot = F.broadcast(hot)
     tagged = rows.join(hot, null_safe_condition(rows, hot, keys, hot_names), "left")
-    tagged = tagged.drop(*hot_names)
-
-    hot_rows = tagged.filter(F.col(hot_flag)).select(
-        *rows.columns, *[F.col(f"__hv_{v}").alias(v) for v in values]
-    )
-    cold = tagged.filter(F.col(hot_flag).isNull()).select(*rows.columns)
-    right = per_key.select(*[F.col(k).alias(f"__ck_{k}") for k in keys], *values)
-    cold_rows = cold.join(
-        right, null_safe_condition(cold, right, keys, [f"__ck_{k}" for k in keys]), "left"
-    ).select(*rows.columns, *values)
-    return hot_rows.unionByName(cold_rows)
+    salt = F.when(F.col("__hot"), F.xxhash64(*[F.col(c) for c in rows.columns])).otherwise(
+        F.lit(0).cast("long"))
+    tagged = tagged.drop(*hot_names).withColumn("__salt", salt)
+    right = per_key.select(*[F.col(k).alias(f"__ck_{k}") for k in keys],
+                           *[F.col(v).alias(f"__cv_{v}") for v in values],
+                           F.lit(0).cast("long").alias("__csalt"))
+    cond = null_safe_condition(tagged, right, keys, [f"__ck_{k}" for k in keys]) & (
+        tagged["__salt"] == right["__csalt"])
+    joined = tagged.join(right, cond, "left")
+    return joined.select(
+        *rows.columns,
+        *[F.when(F.col("__hot"), F.col(f"__hv_{v}")).otherwise(F.col(f"__cv_{v}")).alias(v)
+          for v in values])
 
 
 def attach_group_count(rows: DataFrame, keys: Sequence[str], name: str,

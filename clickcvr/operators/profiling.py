@@ -119,20 +119,32 @@ def approx_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[floa
 
 
 def pairwise_correlation(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
-    """Pearson correlation per pair over pairwise-complete rows; NULL for a constant column."""
-    aggs = []
-    for i, (a, b) in enumerate(pairs):
-        x, y = F.col(a).cast("double"), F.col(b).cast("double")
-        both = x.isNotNull() & y.isNotNull()
-        xs, ys = F.when(both, x), F.when(both, y)
-        aggs += [F.covar_samp(xs, ys).alias(f"c{i}"), F.stddev_samp(xs).alias(f"sx{i}"),
-                 F.stddev_samp(ys).alias(f"sy{i}")]
-    wide = df.agg(*aggs)
-    rows = []
-    for i, (a, b) in enumerate(pairs):
-        denom = F.col(f"sx{i}") * F.col(f"sy{i}")
-        corr = F.when(denom > 0, F.col(f"c{i}") / denom)
-        corr = F.when(F.lit(a == b) & (denom > 0), F.lit(1.0)).otherwise(corr)
-        rows.append(F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"),
-                             corr.alias("corr")))
-    return wide.select(F.explode(F.array(*rows)).alias("r")).select("r.*")
+    """Pearson correlation per pair over pairwise-complete rows; NULL for a constant column.
+
+    Each row is expanded into one ``(col_a, col_b, x, y)`` row per pair and
+    aggregated by pair, so the aggregate stays small whatever the number of
+    pairs and its partial step runs map-side.
+    """
+    expanded = df.select(F.explode(F.array(*[
+        F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"),
+                 F.col(a).cast("double").alias("x"), F.col(b).cast("double").alias("y"))
+        for a, b in pairs])).alias("p")).select("p.*")
+    both = F.col("x").isNotNull() & F.col("y").isNotNull()
+    xs, ys = F.when(both, F.col("x")), F.when(both, F.col("y"))
+    stats = expanded.groupBy("col_a", "col_b").agg(
+        F.covar_samp(xs, ys).alias("c"), F.stddev_samp(xs).alias("sx"),
+        F.stddev_samp(ys).alias("sy"))
+    denom = F.col("sx") * F.col("sy")
+    corr = F.when((F.col("col_a") == F.col("col_b")) & (denom > 0), F.lit(1.0)).when(
+        denom > 0, F.col("c") / denom)
+    return stats.select("col_a", "col_b", corr.alias("corr"))
+
+
+def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """All ordered pairs of ``columns``: one aggregate per unordered pair, mirrored."""
+    cols = list(columns)
+    pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i:]]
+    half = pairwise_correlation(df, pairs)
+    mirrored = half.filter(F.col("col_a") != F.col("col_b")).select(
+        F.col("col_b").alias("col_a"), F.col("col_a").alias("col_b"), "corr")
+    return half.unionByName(mirrored)

@@ -125,8 +125,8 @@ def _label_group_sizes(train: DataFrame) -> DataFrame:
 
 def user_shop_label_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each labelled row, its (user, shop, outcome) group size and how many groups share it."""
-    return _label_group_sizes(read_train(spark, data_dir)).select(
-        ROW_SEQ, "group_size", "groups_with_size")
+    rows = read_train(spark, data_dir).select(ROW_SEQ, "user_id", "shop_id", LABEL)
+    return _label_group_sizes(rows).select(ROW_SEQ, "group_size", "groups_with_size")
 
 
 USER_SHOP_LABEL_FREQUENCY_SQL = """
@@ -141,8 +141,9 @@ JOIN s USING (group_size)
 
 def daily_repeat_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day: the (group size, outcome) pairs occurring, their whole-log frequency and rows."""
-    sized = _label_group_sizes(read_train(spark, data_dir)).withColumn(
-        "day", day_index("context_timestamp"))
+    rows = read_train(spark, data_dir).select(ROW_SEQ, "user_id", "shop_id", LABEL,
+                                              "context_timestamp")
+    sized = _label_group_sizes(rows).withColumn("day", day_index("context_timestamp"))
     return sized.groupBy("day", "group_size", F.col(LABEL).alias("is_trade")).agg(
         F.max("groups_with_size").alias("groups_with_size"), F.count(F.lit(1)).alias("rows"))
 
@@ -160,7 +161,7 @@ JOIN s USING (group_size) GROUP BY ALL
 
 def heavy_user_conversion(spark: SparkSession, data_dir: str, threshold: int = 14) -> DataFrame:
     """Day-1 rate of users with more than ``threshold`` clicks in the whole log, and the day's."""
-    train = read_train(spark, data_dir)
+    train = read_train(spark, data_dir).select(ROW_SEQ, "user_id", LABEL, "context_timestamp")
     counted = attach_group_count(train, ["user_id"], "__user_clicks")
     day1 = counted.filter(day_index("context_timestamp") == 1)
     heavy = F.col("__user_clicks") > threshold
@@ -196,26 +197,26 @@ def value_histogram(spark: SparkSession, data_dir: str, bins: int = 20) -> DataF
     """Equal-width histogram of ln(clicks per user), ``bins`` bins, empty bins included."""
     per_user = read_train(spark, data_dir).groupBy("user_id").agg(
         F.ln(F.count(F.lit(1)).cast("double")).alias("x"))
-    bounds = per_user.agg(F.min("x").alias("lo"), F.max("x").alias("hi"))
-    # bounds is one row; the bin list is ``bins`` rows.
-    width = (F.col("hi") - F.col("lo")) / bins
-    with_b = per_user.crossJoin(F.broadcast(bounds))
-    raw = F.floor((F.col("x") - F.col("lo")) / width).cast("int") + 1
-    edge_lo = F.col("lo") + (raw - 1) * width
-    edge_hi = F.col("lo") + raw * width
-    fixed = (F.when(F.col("hi") == F.col("lo"), F.lit(1))
-             .when(F.col("x") >= F.col("hi"), F.lit(bins))
-             .when(F.col("x") < edge_lo, raw - 1)
-             .when(F.col("x") >= edge_hi, raw + 1)
+    # The two bounds are scalars; they enter the plan as literals.
+    lo, hi = per_user.agg(F.min("x"), F.max("x")).first()
+    if lo is None:
+        lo = hi = 0.0
+    width = (hi - lo) / bins
+    x = F.col("x")
+    raw = (F.floor((x - F.lit(lo)) / F.lit(width)).cast("int") + 1) if width > 0 else F.lit(1)
+    edge_lo = F.lit(lo) + (raw - 1) * F.lit(width)
+    edge_hi = F.lit(lo) + raw * F.lit(width)
+    fixed = (F.when(F.lit(width == 0), F.lit(1))
+             .when(x >= F.lit(hi), F.lit(bins))
+             .when(x < edge_lo, raw - 1)
+             .when(x >= edge_hi, raw + 1)
              .otherwise(raw))
-    counts = with_b.select(F.least(F.greatest(fixed, F.lit(1)), F.lit(bins)).alias("bin")) \
+    counts = per_user.select(F.least(F.greatest(fixed, F.lit(1)), F.lit(bins)).alias("bin")) \
         .groupBy("bin").agg(F.count(F.lit(1)).alias("users"))
-    grid = spark.range(1, bins + 1).select(F.col("id").cast("int").alias("bin")).crossJoin(
-        F.broadcast(bounds))
-    w = (F.col("hi") - F.col("lo")) / bins
+    grid = spark.range(1, bins + 1).select(F.col("id").cast("int").alias("bin"))
     return grid.join(counts, "bin", "left").select(
-        "bin", (F.col("lo") + (F.col("bin") - 1) * w).alias("bin_lo"),
-        (F.col("lo") + F.col("bin") * w).alias("bin_hi"),
+        "bin", (F.lit(lo) + (F.col("bin") - 1) * F.lit(width)).alias("bin_lo"),
+        (F.lit(lo) + F.col("bin") * F.lit(width)).alias("bin_hi"),
         F.coalesce("users", F.lit(0)).cast("long").alias("users"))
 
 

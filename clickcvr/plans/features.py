@@ -26,8 +26,8 @@ def _timed_all(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_day_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each row's user's clicks on the same day, over all splits together."""
-    return feat.user_day_count(_timed_all(spark, data_dir)).select(
-        "split", ROW_SEQ, "user_id", "day", "user_count")
+    rows = _timed_all(spark, data_dir).select("split", ROW_SEQ, "user_id", "day")
+    return feat.user_day_count(rows)
 
 
 USER_DAY_COUNT_SQL = f"""
@@ -38,8 +38,8 @@ FROM (SELECT *, {DAY} AS day FROM {ALL_SPLITS})
 
 def item_day_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each row's item's clicks on the same day, over all splits together."""
-    return feat.item_day_count(_timed_all(spark, data_dir)).select(
-        "split", ROW_SEQ, "item_id", "day", "item_count")
+    rows = _timed_all(spark, data_dir).select("split", ROW_SEQ, "item_id", "day")
+    return feat.item_day_count(rows)
 
 
 ITEM_DAY_COUNT_SQL = f"""
@@ -50,7 +50,8 @@ FROM (SELECT *, {DAY} AS day FROM {ALL_SPLITS})
 
 def user_shop_burst(spark: SparkSession, data_dir: str) -> DataFrame:
     """Burst flags of (day, user, shop) click groups above the per-day threshold."""
-    return feat.user_shop_burst(_timed_all(spark, data_dir)).select(
+    rows = _timed_all(spark, data_dir).select("split", ROW_SEQ, "day", "user_id", "shop_id")
+    return feat.user_shop_burst(rows).select(
         "split", ROW_SEQ, "day", "effe_th", "user_shop_count", "user_shop_count_count")
 
 
@@ -211,7 +212,7 @@ def model_matrix(features: DataFrame, scale_by: str = "role") -> DataFrame:
     """The 34-feature matrix with ``split``, ``row_seq``, ``role``, ``instance_id`` and label.
 
     19 columns are min-max scaled per ``scale_by`` group (per role, as the
-    original job does; ``None`` fits one scaler over all rows), 15 are coded
+    preset does; ``None`` fits one scaler over all rows), 15 are coded
     by string rank over all roles together; NULL becomes -1 afterwards, since
     the tree learner rejects missing values.
     """

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from clickcvr.config import CLICK_COLUMNS, LABEL, LEVEL_COLUMNS, ROW_SEQ
 from clickcvr.functions.missing import is_missing
@@ -24,11 +25,11 @@ def split_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, distinct ids and share of all rows per split, and a total row (split NULL)."""
     agg = read_all_splits(spark, data_dir).rollup("split").agg(
         F.count(F.lit(1)).alias("rows"), F.count_distinct("instance_id").alias("distinct_ids"))
-    total = agg.filter(F.col("split").isNull()).select(F.col("rows").alias("__total"))
-    # The rollup result has one row per split plus the total: a one-row broadcast.
-    return agg.crossJoin(F.broadcast(total)).select(
-        "split", "rows", "distinct_ids",
-        (F.col("rows").cast("double") / F.col("__total")).alias("share"))
+    # The rollup result is one row per split plus the total row, so this
+    # window over all of it holds a handful of rows.
+    total = F.max(F.when(F.col("split").isNull(), F.col("rows"))).over(Window.partitionBy())
+    return agg.select("split", "rows", "distinct_ids",
+                      (F.col("rows").cast("double") / total).alias("share"))
 
 
 SPLIT_SIZES_SQL = f"""
@@ -81,18 +82,23 @@ def approx_cardinality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeated click ids: how many, their rows, the entities they touch and their rate."""
-    train = read_train(spark, data_dir)
+    train = read_train(spark, data_dir).select(ROW_SEQ, "instance_id", "shop_id", "user_id",
+                                               "item_id", LABEL)
     counted = attach_group_count(train, ["instance_id"], "__n")
-    rep = counted.filter(F.col("__n") > 1)
-    summary = rep.agg(
-        F.count_distinct("instance_id").alias("repeated_ids"),
-        F.count(F.lit(1)).alias("rows"),
-        F.count_distinct("shop_id").alias("shops"),
-        F.count_distinct("user_id").alias("users"),
-        F.count_distinct("item_id").alias("items"),
-        F.avg(F.col(LABEL).cast("double")).alias("repeated_rate"))
-    overall = train.agg(F.avg(F.col(LABEL).cast("double")).alias("overall_rate"))
-    return summary.crossJoin(overall).select(
+    rep = F.col("__n") > 1
+
+    def among_repeated(c):
+        return F.when(rep, F.col(c))
+
+    summary = counted.agg(
+        F.count_distinct(among_repeated("instance_id")).alias("repeated_ids"),
+        F.count_if(rep).alias("rows"),
+        F.count_distinct(among_repeated("shop_id")).alias("shops"),
+        F.count_distinct(among_repeated("user_id")).alias("users"),
+        F.count_distinct(among_repeated("item_id")).alias("items"),
+        F.avg(among_repeated(LABEL).cast("double")).alias("repeated_rate"),
+        F.avg(F.col(LABEL).cast("double")).alias("overall_rate"))
+    return summary.select(
         "repeated_ids", "rows", (F.col("rows") - F.col("repeated_ids")).alias("surplus_rows"),
         "shops", "users", "items", "repeated_rate", "overall_rate")
 
@@ -137,7 +143,6 @@ def missing_by_column(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = profiling.missing_counts(read_all_splits(spark, data_dir), CLICK_COLUMNS, ["split"])
     with_share = counts.withColumn("share", F.col("missing") / F.col("rows"))
     # At most (splits x columns) rows: the window per split holds one row per column.
-    from pyspark.sql.window import Window
     w = Window.partitionBy("split").orderBy(F.desc("missing"), F.asc("column_name"))
     return with_share.select("split", "column_name", "missing", "rows", "share",
                              F.row_number().over(w).cast("int").alias("rank"))
@@ -286,8 +291,7 @@ def label_correlation(spark: SparkSession, data_dir: str, top: int = 10) -> Data
     ranked = sorted(with_label, key=lambda r: (r["corr"] is None,
                                                -(r["corr"] or 0.0), r["col_a"]))
     chosen = [LABEL] + [r["col_a"] for r in ranked[: top - 1]]
-    pairs = [(a, b) for a in chosen for b in chosen]
-    return profiling.pairwise_correlation(train, pairs)
+    return profiling.correlation_matrix(train, chosen)
 
 
 def functional_dependency(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 Each job takes ``(spark, data_dir)``, reads the click tables in ``data_dir``
 and returns a DataFrame.  Rates count every raw labelled row, repeated ids
-included, as the original analysis does.
+included.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from clickcvr.config import PRESET
 from clickcvr.functions.rates import clipped_log_loss, n0, n1, ratio
 from clickcvr.functions.time import day_index
 from clickcvr.operators import stats
+from clickcvr.operators.profiling import rank_rows
 from clickcvr.plans.sql import DAY, HOUR, N0, N1
 from clickcvr.session import work_path
 from clickcvr.sources.tables import read_train
@@ -151,12 +152,8 @@ LABEL_CROSSTAB_SQL = "\nUNION ALL\n".join(
 def category_label_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """``n0``/``n1`` per full category path for paths that convert, ranked by conversions."""
     counts = stats.label_counts(read_train(spark, data_dir), ["item_category_list"])
-    converting = counts.filter(F.col("n1") > 0)
-    # The ranked set is one row per converting category path: small enough
-    # for the single ordered window that numbers it.
-    w = Window.orderBy(F.desc("n1"), F.asc("item_category_list"))
-    return converting.select("item_category_list", "n0", "n1",
-                             F.row_number().over(w).cast("int").alias("rank"))
+    converting = counts.filter(F.col("n1") > 0).select("item_category_list", "n0", "n1")
+    return rank_rows(converting, [F.desc("n1"), F.asc("item_category_list")])
 
 
 CATEGORY_LABEL_COUNTS_SQL = f"""
@@ -317,11 +314,13 @@ def log_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     timed = read_train(spark, data_dir).withColumn("day", day_index("context_timestamp"))
     fit = timed.filter(F.col("day").isin(*PRESET.train_days))
-    prior = fit.agg(F.avg(F.col("is_trade").cast("double")).alias("prior"))
+    # The prior is one number; it enters the plan as a literal.
+    prior = fit.agg(F.avg(F.col("is_trade").cast("double"))).first()[0]
     levels = stats.label_counts(fit, ["item_price_level"]).select(
         "item_price_level", ratio("n1", "n0", "rate", "null").alias("level_rate"))
     valid = timed.filter(F.col("day").isin(*PRESET.validation_days))
-    scored = (valid.join(levels, "item_price_level", "left").crossJoin(F.broadcast(prior))
+    scored = (valid.join(levels, "item_price_level", "left")
+              .withColumn("prior", F.lit(prior).cast("double"))
               .withColumn("p", F.coalesce("level_rate", "prior")))
     return scored.agg(
         F.count(F.lit(1)).alias("rows"),

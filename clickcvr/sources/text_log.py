@@ -83,13 +83,8 @@ def _typed_value(raw: Column, dtype: DataType) -> tuple[Column, Column]:
     return value, raw.isNull() | finite
 
 
-def parse_lines(lines: DataFrame, hot_keys: int = 1000) -> tuple[DataFrame, DataFrame]:
-    """Lines -> (typed rows, quarantined lines with a reason).
-
-    Typed rows carry ``split``, ``file_name``, ``line_no`` and the typed click
-    columns (``is_trade`` NULL for test files).  Quarantined rows carry
-    ``file_name``, ``line_no``, ``line`` and ``reason``.
-    """
+def check_lines(lines: DataFrame, hot_keys: int = 1000) -> DataFrame:
+    """Every non-skipped line with its typed values and ``__reason`` (NULL if accepted)."""
     headers = headers_of(lines)
     per_file = lines.groupBy("file_name").agg(F.count(F.lit(1)).alias("__lines"))
     headers = headers.join(per_file, "file_name")
@@ -117,9 +112,18 @@ def parse_lines(lines: DataFrame, hot_keys: int = 1000) -> tuple[DataFrame, Data
                              F.lit(" != "), F.col("__n_header").cast("string")))
               .when(bad_fields != "", F.concat(F.lit("malformed: "), bad_fields)))
     checked = body.withColumn("__reason", reason)
-    checked = checked.select("file_name", "line_no", "line", "__reason",
-                             split_of_file(F.col("file_name")).alias("split"),
-                             *values.values())
+    return checked.select("file_name", "line_no", "line", "__reason",
+                          split_of_file(F.col("file_name")).alias("split"),
+                          *values.values())
+
+
+def split_checked(checked: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Checked lines -> (typed rows, quarantined lines with a reason).
+
+    Typed rows carry ``split``, ``file_name``, ``line_no`` and the typed click
+    columns (``is_trade`` NULL for test files).  Quarantined rows carry
+    ``file_name``, ``line_no``, ``line`` and ``reason``.
+    """
     typed = checked.filter(F.col("__reason").isNull()).select(
         "split", "file_name", "line_no", *TYPED_COLUMNS)
     quarantine = checked.filter(F.col("__reason").isNotNull()).select(
@@ -127,6 +131,11 @@ def parse_lines(lines: DataFrame, hot_keys: int = 1000) -> tuple[DataFrame, Data
     return typed, quarantine
 
 
+def parse_lines(lines: DataFrame, hot_keys: int = 1000) -> tuple[DataFrame, DataFrame]:
+    """Lines -> (typed rows, quarantined lines); see ``split_checked``."""
+    return split_checked(check_lines(lines, hot_keys))
+
+
 def typed_schema() -> StructType:
     return StructType([StructField("split", StringType()), StructField("file_name", StringType()),
                        StructField("line_no", LongType()),

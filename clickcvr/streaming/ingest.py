@@ -15,7 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from clickcvr.sources.text_log import LINES_SCHEMA, parse_lines
+from pyspark.storagelevel import StorageLevel
+
+from clickcvr.sources.text_log import LINES_SCHEMA, check_lines, split_checked
 
 
 def _headers_so_far(spark: SparkSession, out_dir: str, batch_id: int) -> DataFrame | None:
@@ -42,9 +44,11 @@ def start_ingest(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_
         known = heads if earlier is None else heads.unionByName(
             earlier.join(heads.select("file_name"), "file_name", "left_anti"))
         body = batch.filter(F.col("line_no") != 1)
-        typed, quarantine = parse_lines(known.unionByName(body))
+        checked = check_lines(known.unionByName(body)).persist(StorageLevel.MEMORY_AND_DISK)
+        typed, quarantine = split_checked(checked)
         typed.write.mode("overwrite").parquet(f"{out_dir}/typed/batch_id={batch_id}")
         quarantine.write.mode("overwrite").parquet(f"{out_dir}/quarantine/batch_id={batch_id}")
+        checked.unpersist()
 
     return (lines.writeStream.foreachBatch(write_batch)
             .option("checkpointLocation", checkpoint_dir).start())

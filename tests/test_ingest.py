@@ -94,3 +94,23 @@ def test_quarantine_holds_each_rejected_line_once(spark, tmp_path):
     assert sorted(got) == [2, 7]
     assert got[7]["item_category_list"] is None and got[7]["shop_review_positive_rate"] == 1e5
     assert sorted(r["line_no"] for r in quarantine.collect()) == [3, 4, 8]
+
+
+def test_text_files_round_trip(spark, sf0001, tmp_path):
+    """Lines written out as files read back with the same names, numbers and text."""
+    from clickcvr.sources.text_files import read_lines
+
+    lines = duck(sf0001).execute(
+        "SELECT file_name, line_no, line FROM log_lines ORDER BY file_name, line_no").fetchall()
+    by_file = {}
+    for f, n, line in lines:
+        by_file.setdefault(f, []).append((n, line))
+    for f, rows in by_file.items():
+        assert [n for n, _ in rows] == list(range(1, len(rows) + 1))
+        (tmp_path / f).write_bytes(("\n".join(t for _, t in rows) + "\n").encode())
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        got = read_lines(spark, str(tmp_path)).collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert sorted((r["file_name"], r["line_no"], r["line"]) for r in got) == sorted(lines)
