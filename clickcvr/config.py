@@ -163,6 +163,11 @@ class LogConfig:
     # Which fitted day a row's day-keyed map lookup reads: "rotate" reads day
     # (day mod 7) + 1 (the preset), "previous" the day before.
     day_map: str = "rotate"
+    # Rows the statistic maps are fitted on: "raw_labelled" (every labelled
+    # row before cleaning, validation day included: the preset) or
+    # "clean_train" (cleaned rows of the training days only, so no validation
+    # label reaches a training feature).
+    fit_on: str = "raw_labelled"
     # Burst threshold per day; days not listed use ``burst_default``.
     burst_threshold: dict[int, int] = field(
         default_factory=lambda: {2: 2, 3: 2, 4: 2, 6: 2, 7: 2}

@@ -40,21 +40,27 @@ def cardinality_by_split(df: DataFrame, columns: Sequence[str], split: str = "sp
 
 def approx_cardinality_by_split(df: DataFrame, columns: Sequence[str], split: str = "split",
                                 rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ distinct counts (NULL excluded) per column and split, in one pass."""
+    """HyperLogLog++ distinct counts (NULL excluded) per column and split scope.
+
+    Each value is reduced to a 64-bit hash and the rows are expanded to one
+    ``(column, hash)`` row per column, then grouped by column with five
+    sketches (all, train, test, test_a, test_b).  The sketches merge
+    map-side; the final step holds one small group per column.
+    """
+    hashed = df.select(split, *[F.when(F.col(c).isNotNull(), F.xxhash64(F.col(c))).alias(c)
+                                for c in columns])
+    long = hashed.unpivot([split], list(columns), "column_name", "h")
+    s = F.col(split)
     scopes = {
         "all_count": F.lit(True),
-        "train_count": F.col(split) == "train",
-        "test_count": F.col(split).isin("test_a", "test_b"),
-        "test_a_count": F.col(split) == "test_a",
-        "test_b_count": F.col(split) == "test_b",
+        "train_count": s == "train",
+        "test_count": s.isin("test_a", "test_b"),
+        "test_a_count": s == "test_a",
+        "test_b_count": s == "test_b",
     }
-    aggs = [F.approx_count_distinct(F.when(cond, F.col(c)), rsd).alias(f"{c}__{s}")
-            for c in columns for s, cond in scopes.items()]
-    wide = df.agg(*aggs)
-    rows = [F.struct(F.lit(c).alias("column_name"),
-                     *[F.col(f"{c}__{s}").cast("long").alias(s) for s in scopes])
-            for c in columns]
-    return wide.select(F.explode(F.array(*rows)).alias("r")).select("r.*")
+    return long.groupBy("column_name").agg(
+        *[F.approx_count_distinct(F.when(cond, F.col("h")), rsd).cast("long").alias(name)
+          for name, cond in scopes.items()])
 
 
 def missing_counts(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:

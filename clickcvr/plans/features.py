@@ -140,9 +140,15 @@ def feature_table(spark: SparkSession, data_dir: str, cfg: LogConfig = PRESET,
     and training, which scan it several times.
     """
     train = read_train(spark, data_dir)
-    _, maps = fit_stat_maps(spark, train, work_path(spark, "stat_maps"), cfg)
     cleaned = cleaning.clean_labelled(train, read_row_blocklist(spark, data_dir),
                                       read_shop_blocklist(spark, data_dir), cfg)
+    if cfg.fit_on == "raw_labelled":
+        fit_rows = train
+    elif cfg.fit_on == "clean_train":
+        fit_rows = cleaned.filter(day_index("context_timestamp", cfg).isin(*cfg.train_days))
+    else:
+        raise ValueError(f"fit_on must be 'raw_labelled' or 'clean_train', not {cfg.fit_on!r}")
+    _, maps = fit_stat_maps(spark, fit_rows, work_path(spark, "stat_maps"), cfg)
     labelled = cleaned.select(F.lit("train").alias("split"), *train.columns)
     rows = labelled.unionByName(read_test(spark, data_dir), allowMissingColumns=True)
     features = feat.build_features(rows, maps, cfg)

@@ -36,3 +36,32 @@ CASES = [
 def test_matches_reference_sql(spark, job, sql, scale, request):
     data_dir = request.getfixturevalue(scale)
     assert_matches(job(spark, data_dir), sql, data_dir)
+
+
+def test_leak_free_maps_ignore_validation_labels(spark, sf001, tmp_path):
+    """With maps fitted on cleaned training days, flipping day-7 labels changes no feature of
+    training rows."""
+    from dataclasses import replace
+
+    from pyspark.sql import functions as F
+
+    from clickcvr.config import PRESET
+    from clickcvr.functions.time import day_index
+
+    cfg = replace(PRESET, fit_on="clean_train", day_map="previous")
+    flipped = tmp_path / "flipped"
+    flipped.mkdir()
+    for name in ("ad_test_a", "ad_test_b", "row_blocklist", "shop_blocklist"):
+        src = f"{sf001}/{name}.parquet"
+        spark.read.parquet(src).write.parquet(str(flipped / f"{name}.parquet"))
+    train = spark.read.parquet(f"{sf001}/ad_train.parquet")
+    day7 = day_index("context_timestamp") == 7
+    train.withColumn("is_trade", F.when(day7, 1 - F.col("is_trade")).otherwise(F.col("is_trade"))) \
+        .write.parquet(str(flipped / "ad_train.parquet"))
+    cols = [c for c in features.FEATURE_COLUMNS if c != "is_trade"]
+    a = features.feature_table(spark, sf001, cfg).filter(F.col("role") == "train").select(
+        "row_seq", *cols)
+    b = features.feature_table(spark, str(flipped), cfg).filter(F.col("role") == "train").select(
+        "row_seq", *cols)
+    assert a.count() == b.count() > 0
+    assert a.exceptAll(b).count() == 0
