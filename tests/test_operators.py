@@ -107,3 +107,22 @@ def test_plans_have_no_python_or_cartesian(spark, sf0001, job):
     for bad in ("CartesianProduct", "BatchEvalPython", "ArrowEvalPython",
                 "BroadcastNestedLoopJoin"):
         assert bad not in plan, bad
+
+
+@pytest.mark.parametrize("scale", ["sf001", "odd"])
+def test_sample_rows_within_bound(spark, scale, request):
+    from clickcvr.plans.cleaning import sample_rows
+    from clickcvr.sources.tables import read_train
+
+    data_dir = request.getfixturevalue(scale)
+    full = read_train(spark, data_dir)
+    n = full.count()
+    sample = sample_rows(spark, data_dir)
+    k = sample.count()
+    assert abs(k - 0.05 * n) <= 4 * math.sqrt(0.0475 * n) + 1
+    assert sample.exceptAll(full).count() == 0
+    assert sample.select("row_seq").distinct().count() == k
+    rate = full.agg(F.avg("is_trade")).first()[0]
+    srate = sample.agg(F.avg("is_trade")).first()[0]
+    assert abs(srate - rate) <= 4 * math.sqrt(rate * (1 - rate) / k) + 1 / k
+    assert sample_rows(spark, data_dir).exceptAll(sample).count() == 0
