@@ -58,7 +58,9 @@ def test_leak_free_maps_ignore_validation_labels(spark, sf001, tmp_path):
     day7 = day_index("context_timestamp") == 7
     train.withColumn("is_trade", F.when(day7, 1 - F.col("is_trade")).otherwise(F.col("is_trade"))) \
         .write.parquet(str(flipped / "ad_train.parquet"))
-    cols = [c for c in features.FEATURE_COLUMNS if c != "is_trade"]
+    from clickcvr.operators.features import FEATURE_COLUMNS
+
+    cols = [c for c in FEATURE_COLUMNS if c != "is_trade"]
     a = features.feature_table(spark, sf001, cfg).filter(F.col("role") == "train").select(
         "row_seq", *cols)
     b = features.feature_table(spark, str(flipped), cfg).filter(F.col("role") == "train").select(
