@@ -126,3 +126,41 @@ def test_sample_rows_within_bound(spark, scale, request):
     srate = sample.agg(F.avg("is_trade")).first()[0]
     assert abs(srate - rate) <= 4 * math.sqrt(rate * (1 - rate) / k) + 1 / k
     assert sample_rows(spark, data_dir).exceptAll(sample).count() == 0
+
+
+def test_results_independent_of_zone_and_partitions(spark, sf001):
+    from clickcvr.plans import features, rates
+
+    def snapshot():
+        odds = sorted(tuple(r) for r in rates.hourly_odds_by_day(spark, sf001).collect())
+        burst = sorted(tuple(r) for r in features.user_shop_burst(spark, sf001).collect())
+        return odds, burst
+
+    base = snapshot()
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    spark.conf.set("spark.sql.shuffle.partitions", "3")
+    try:
+        assert snapshot() == base
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+
+
+def test_model_matrix_properties(spark, sf0001):
+    from clickcvr.config import ENCODED_FEATURES, MODEL_FEATURES, SCALED_FEATURES
+    from clickcvr.plans.features import build_model_matrix
+
+    m = build_model_matrix(spark, sf0001)
+    assert m.columns == ["split", "row_seq", "role", "instance_id", "is_trade",
+                         *MODEL_FEATURES]
+    assert len(MODEL_FEATURES) == 34
+    rows = m.collect()
+    assert {r["role"] for r in rows} == {"train", "validation", "test"}
+    for c in SCALED_FEATURES:
+        vals = [r[c] for r in rows]
+        assert all(v == -1.0 or 0.0 <= v <= 1.0 for v in vals), c
+    for c in ENCODED_FEATURES:
+        codes = sorted({int(r[c]) for r in rows})
+        assert codes == list(range(len(codes))), c
+    keys = [(r["split"], r["row_seq"]) for r in rows]
+    assert len(keys) == len(set(keys))
