@@ -138,9 +138,9 @@ class TreeSettings:
     row_fraction: float = 0.9
     seed: int = 0
     patience: int = 150
-    # Trees trained before the first look at the validation curve; the budget
-    # doubles until the patience rule or the cap stops it.
-    first_budget: int = 300
+    # Histogram bins per feature in the tree learner, and the fewest rows a leaf may hold.
+    max_bins: int = 32
+    min_leaf_rows: int = 20
 
 
 @dataclass(frozen=True)
