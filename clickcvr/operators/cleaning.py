@@ -19,20 +19,15 @@ from clickcvr.operators.joins import attach_group_count
 def dedup_keep_first(df: DataFrame, key: str = "instance_id", order: str = ROW_SEQ) -> DataFrame:
     """Keep, for each ``key``, the row with the smallest ``order`` value.
 
-    One aggregation: the minimum of a struct led by ``order`` is the whole
-    first row.  Partial aggregation combines copies of an id map-side, so even
-    an id repeated across a large share of the log never lands whole in one
-    task, and no join back is needed.
+    A hash aggregation finds each key's first position (copies of one key are
+    combined map-side, so even a key repeated across a large share of the log
+    never lands whole in one task); a semi-join on (key, position) then keeps
+    those rows.  The join key is unique per row, so that shuffle has no hot
+    partition.  NULL keys form one group, like any other key.
     """
-    others = [c for c in df.columns if c not in (key, order)]
-    first = F.min(F.struct(F.col(order), *[F.col(c) for c in others])).alias("__first")
-    picked = df.groupBy(key).agg(first)
-    return picked.select(
-        *[F.col(f"__first.{order}").alias(order) if c == order
-          else F.col(key) if c == key
-          else F.col(f"__first.{c}").alias(c)
-          for c in df.columns]
-    )
+    firsts = df.groupBy(key).agg(F.min(order).alias("__first")).withColumnRenamed(key, "__key")
+    cond = df[key].eqNullSafe(firsts["__key"]) & (df[order] == firsts["__first"])
+    return df.join(firsts, cond, "left_semi")
 
 
 def drop_price_outliers(df: DataFrame, cfg: LogConfig = PRESET, label: str = LABEL) -> DataFrame:

@@ -44,10 +44,18 @@ def work_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/clickcvr/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` to the reliable checkpoint folder and continue from it."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+def cut_lineage(df: DataFrame, name: str = "cut") -> DataFrame:
+    """Write ``df`` as Parquet under the checkpoint folder and continue from the files.
+
+    Columnar files are cheaper to write and re-read than a serialised RDD
+    checkpoint, later scans read only the columns they need, and the planner
+    sees the real size.  A lost executor re-reads the files instead of
+    recomputing the lineage.
+    """
+    spark = df.sparkSession
+    path = work_path(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def write_and_reload(df: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
