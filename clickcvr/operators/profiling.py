@@ -154,3 +154,61 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     mirrored = half.filter(F.col("col_a") != F.col("col_b")).select(
         F.col("col_b").alias("col_a"), F.col("col_a").alias("col_b"), "corr")
     return half.unionByName(mirrored)
+
+
+def top_k(df: DataFrame, order, k: int, name: str = "rank") -> DataFrame:
+    """The first ``k`` rows in ``order`` with a 1-based ``name`` column.
+
+    ``orderBy(...).limit(k)`` plans as a top-k: each task keeps its best ``k``
+    rows and only those reach the final merge, so the ranked set is at most
+    ``k`` rows.
+    """
+    from pyspark.sql.window import Window
+
+    cols = [F.col(c) if isinstance(c, str) else c for c in order]
+    top = df.orderBy(*cols).limit(k)
+    return top.select(F.row_number().over(Window.orderBy(*cols)).cast("int").alias(name), "*")
+
+
+def equal_width_histogram(df: DataFrame, value: str, bins: int) -> DataFrame:
+    """``bins`` equal-width bins over [min, max] of ``value``; the maximum goes in the last bin.
+
+    Bin ``i`` holds ``lo + (i-1) w <= x < lo + i w``.  If all values are equal
+    every value is in bin 1.  Empty bins are listed with 0.  Returns
+    ``bin, bin_lo, bin_hi, count``.
+    """
+    spark = df.sparkSession
+    # The two bounds are scalars; they enter the plan as literals.
+    lo, hi = df.agg(F.min(value), F.max(value)).first()
+    if lo is None:
+        lo = hi = 0.0
+    lo, hi = float(lo), float(hi)
+    width = (hi - lo) / bins
+    x = F.col(value).cast("double")
+    raw = (F.floor((x - F.lit(lo)) / F.lit(width)).cast("int") + 1) if width > 0 else F.lit(1)
+    edge_lo = F.lit(lo) + (raw - 1) * F.lit(width)
+    edge_hi = F.lit(lo) + raw * F.lit(width)
+    fixed = (F.when(F.lit(width == 0), F.lit(1))
+             .when(x >= F.lit(hi), F.lit(bins))
+             .when(x < edge_lo, raw - 1)
+             .when(x >= edge_hi, raw + 1)
+             .otherwise(raw))
+    counts = df.filter(x.isNotNull()).select(
+        F.least(F.greatest(fixed, F.lit(1)), F.lit(bins)).alias("bin")).groupBy("bin").agg(
+        F.count(F.lit(1)).alias("count"))
+    grid = spark.range(1, bins + 1).select(F.col("id").cast("int").alias("bin"))
+    return grid.join(counts, "bin", "left").select(
+        "bin", (F.lit(lo) + (F.col("bin") - 1) * F.lit(width)).alias("bin_lo"),
+        (F.lit(lo) + F.col("bin") * F.lit(width)).alias("bin_hi"),
+        F.coalesce("count", F.lit(0)).cast("long").alias("count"))
+
+
+def dependency_violations(df: DataFrame, key: str, dependent: str) -> DataFrame:
+    """Keys with more than one distinct ``dependent`` value: ``key, distinct_values, rows``.
+
+    ``count_distinct`` per key runs as a two-level aggregation (key, value)
+    then key, each with a map-side step.
+    """
+    agg = df.groupBy(key).agg(F.count_distinct(dependent).alias("distinct_values"),
+                              F.count(F.lit(1)).alias("rows"))
+    return agg.filter(F.col("distinct_values") > 1)

@@ -9,6 +9,7 @@ from pyspark.sql.window import Window
 from clickcvr.config import LABEL, PRESET, ROW_SEQ
 from clickcvr.functions.time import day_index
 from clickcvr.operators.joins import attach_group_count, left_join_per_key
+from clickcvr.operators.profiling import equal_width_histogram
 from clickcvr.operators.stats import with_day_hour
 from clickcvr.plans.sql import ALL_SPLITS, DAY, HOUR, N1
 from clickcvr.sources.tables import read_all_splits, read_train
@@ -197,27 +198,8 @@ def value_histogram(spark: SparkSession, data_dir: str, bins: int = 20) -> DataF
     """Equal-width histogram of ln(clicks per user), ``bins`` bins, empty bins included."""
     per_user = read_train(spark, data_dir).groupBy("user_id").agg(
         F.ln(F.count(F.lit(1)).cast("double")).alias("x"))
-    # The two bounds are scalars; they enter the plan as literals.
-    lo, hi = per_user.agg(F.min("x"), F.max("x")).first()
-    if lo is None:
-        lo = hi = 0.0
-    width = (hi - lo) / bins
-    x = F.col("x")
-    raw = (F.floor((x - F.lit(lo)) / F.lit(width)).cast("int") + 1) if width > 0 else F.lit(1)
-    edge_lo = F.lit(lo) + (raw - 1) * F.lit(width)
-    edge_hi = F.lit(lo) + raw * F.lit(width)
-    fixed = (F.when(F.lit(width == 0), F.lit(1))
-             .when(x >= F.lit(hi), F.lit(bins))
-             .when(x < edge_lo, raw - 1)
-             .when(x >= edge_hi, raw + 1)
-             .otherwise(raw))
-    counts = per_user.select(F.least(F.greatest(fixed, F.lit(1)), F.lit(bins)).alias("bin")) \
-        .groupBy("bin").agg(F.count(F.lit(1)).alias("users"))
-    grid = spark.range(1, bins + 1).select(F.col("id").cast("int").alias("bin"))
-    return grid.join(counts, "bin", "left").select(
-        "bin", (F.lit(lo) + (F.col("bin") - 1) * F.lit(width)).alias("bin_lo"),
-        (F.lit(lo) + F.col("bin") * F.lit(width)).alias("bin_hi"),
-        F.coalesce("users", F.lit(0)).cast("long").alias("users"))
+    hist = equal_width_histogram(per_user, "x", bins)
+    return hist.select("bin", "bin_lo", "bin_hi", F.col("count").alias("users"))
 
 
 def drill_down_counts(spark: SparkSession, data_dir: str) -> DataFrame:

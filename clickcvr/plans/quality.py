@@ -299,9 +299,7 @@ def functional_dependency(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = read_all_splits(spark, data_dir)
     parts = []
     for key, dep in (("item_id", "shop_id"), ("user_id", "user_gender_id")):
-        agg = rows.groupBy(key).agg(F.count_distinct(dep).alias("distinct_values"),
-                                    F.count(F.lit(1)).alias("rows"))
-        parts.append(agg.filter(F.col("distinct_values") > 1).select(
+        parts.append(profiling.dependency_violations(rows, key, dep).select(
             F.lit(f"{key}->{dep}").alias("dependency"), F.col(key).cast("long").alias("key_value"),
             "distinct_values", "rows"))
     return parts[0].unionByName(parts[1])

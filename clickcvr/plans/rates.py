@@ -11,13 +11,12 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from clickcvr.config import PRESET
 from clickcvr.functions.rates import clipped_log_loss, n0, n1, ratio
 from clickcvr.functions.time import day_index
 from clickcvr.operators import stats
-from clickcvr.operators.profiling import rank_rows
+from clickcvr.operators.profiling import rank_rows, top_k
 from clickcvr.plans.sql import DAY, HOUR, N0, N1
 from clickcvr.session import work_path
 from clickcvr.sources.tables import read_train
@@ -199,12 +198,7 @@ def top_brands_by_rate(spark: SparkSession, data_dir: str, k: int = 10) -> DataF
         n1(), n0(), F.count(F.lit(1)).alias("clicks"))
     rated = per_brand.withColumn("brand_rate", ratio("n1", "n0", "rate", "zero"))
     order = [F.desc("brand_rate"), F.desc("clicks"), F.asc("item_brand_id")]
-    # orderBy + limit plans as a top-k (TakeOrderedAndProject): each task keeps
-    # k rows, so only k rows per task reach the final merge.
-    top = rated.orderBy(*order).limit(k)
-    w = Window.orderBy(*order)
-    return top.select(F.row_number().over(w).cast("int").alias("rank"),
-                      "item_brand_id", "brand_rate", "clicks")
+    return top_k(rated, order, k).select("rank", "item_brand_id", "brand_rate", "clicks")
 
 
 TOP_BRANDS_BY_RATE_SQL = f"""
