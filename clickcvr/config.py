@@ -168,6 +168,14 @@ class LogConfig:
     # "clean_train" (cleaned rows of the training days only, so no validation
     # label reaches a training feature).
     fit_on: str = "raw_labelled"
+    # Scaler bounds per "role" (the preset: train, validation and test each
+    # scaled on their own rows) or None for one scaler over all rows.
+    scale_by: str | None = "role"
+    # Treat the -1 code as NULL in numeric columns before building features
+    # (map lookups then match NULL keys to the NULL group).
+    sentinel_as_null: bool = False
+    # What a user star code outside the bucket list gets: "error" or "null".
+    on_unknown: str = "error"
     # Burst threshold per day; days not listed use ``burst_default``.
     burst_threshold: dict[int, int] = field(
         default_factory=lambda: {2: 2, 3: 2, 4: 2, 6: 2, 7: 2}

@@ -94,16 +94,27 @@ def attach_day_maps(df: DataFrame, maps: StatMaps, cfg: LogConfig = PRESET,
     hours = maps.hour_odds.select(F.col("day").alias("__map_day"), "hour", "hour_count")
     levels = maps.collected_count.select(F.col("day").alias("__map_day"),
                                          "item_collected_level", "collected_level_count")
-    return (looked.join(hours, ["__map_day", "hour"], "left")
-            .join(levels, ["__map_day", "item_collected_level"], "left")
-            .drop("__map_day"))
+    out = lookup(lookup(looked, hours, ["__map_day", "hour"]), levels,
+                 ["__map_day", "item_collected_level"])
+    return out.drop("__map_day")
+
+
+def lookup(df: DataFrame, table: DataFrame, keys) -> DataFrame:
+    """Left-join a small keyed table; NULL keys match its NULL-key row, unseen keys give NULL."""
+    right = table.select(*[F.col(k).alias(f"__lk_{k}") for k in keys],
+                         *[c for c in table.columns if c not in keys])
+    cond = None
+    for k in keys:
+        c = df[k].eqNullSafe(right[f"__lk_{k}"])
+        cond = c if cond is None else cond & c
+    return df.join(right, cond, "left").drop(*[f"__lk_{k}" for k in keys])
 
 
 def attach_stat_maps(df: DataFrame, maps: StatMaps) -> DataFrame:
     """Add the price, shop-star and gender rates of each row's keys (NULL for unseen keys)."""
-    return (df.join(maps.price_rate, "item_price_level", "left")
-            .join(maps.shop_star_rate, "shop_star_level", "left")
-            .join(maps.gender_rate, "user_gender_id", "left"))
+    out = lookup(df, maps.price_rate, ["item_price_level"])
+    out = lookup(out, maps.shop_star_rate, ["shop_star_level"])
+    return lookup(out, maps.gender_rate, ["user_gender_id"])
 
 
 def role_of_day(cfg: LogConfig = PRESET):
@@ -132,7 +143,7 @@ FEATURE_COLUMNS = KEPT_RAW + DERIVED
 
 
 def build_features(rows: DataFrame, maps: StatMaps, cfg: LogConfig = PRESET,
-                   drop_null_rates: bool = True) -> DataFrame:
+                   drop_null_rates: bool = True, cut: bool = True) -> DataFrame:
     """Rows of any splits -> the 40-column feature table, plus ``split``, ``row_seq``, ``role``.
 
     Time parts, then the role filter (days outside the roles vanish), then the
@@ -142,9 +153,11 @@ def build_features(rows: DataFrame, maps: StatMaps, cfg: LogConfig = PRESET,
     """
     timed = with_time_parts(rows, cfg).withColumn("role", role_of_day(cfg))
     timed = timed.filter(F.col("role").isNotNull())
-    # Every count below aggregates these rows and joins back to them: write
-    # them once rather than recompute the cleaning for each.
-    timed = cut_lineage(timed)
+    # Every count below aggregates these rows and joins back to them; unless
+    # the caller's rows are already read from files, write them once rather
+    # than recompute their lineage for each.
+    if cut:
+        timed = cut_lineage(timed, "timed_rows")
     counted = user_shop_burst(user_day_count(item_day_count(timed)), cfg)
     joined = attach_stat_maps(attach_day_maps(counted, maps, cfg), maps)
     out = joined.select(
@@ -154,7 +167,7 @@ def build_features(rows: DataFrame, maps: StatMaps, cfg: LogConfig = PRESET,
         "hour_count", "collected_level_count", "item_price_rate", "shop_star_rate",
         "gender_trade_rate",
         *list_feature_columns(),
-        bucket_user_star("user_star_level").alias("user_star_level_"),
+        bucket_user_star("user_star_level", cfg.on_unknown).alias("user_star_level_"),
     )
     if drop_null_rates:
         out = out.filter(F.col("shop_review_positive_rate").isNotNull())

@@ -140,8 +140,15 @@ def feature_table(spark: SparkSession, data_dir: str, cfg: LogConfig = PRESET,
     and training, which scan it several times.
     """
     train = read_train(spark, data_dir)
+    test = read_test(spark, data_dir)
+    if cfg.sentinel_as_null:
+        train = cleaning.sentinel_to_null(train)
+        test = cleaning.sentinel_to_null(test)
     cleaned = cleaning.clean_labelled(train, read_row_blocklist(spark, data_dir),
                                       read_shop_blocklist(spark, data_dir), cfg)
+    # The cleaned labelled table is a deliverable; reading it back also cuts
+    # the lineage that every count below would otherwise recompute.
+    cleaned = write_and_reload(cleaned.select(*train.columns), work_path(spark, "clean_labelled"))
     if cfg.fit_on == "raw_labelled":
         fit_rows = train
     elif cfg.fit_on == "clean_train":
@@ -150,8 +157,8 @@ def feature_table(spark: SparkSession, data_dir: str, cfg: LogConfig = PRESET,
         raise ValueError(f"fit_on must be 'raw_labelled' or 'clean_train', not {cfg.fit_on!r}")
     _, maps = fit_stat_maps(spark, fit_rows, work_path(spark, "stat_maps"), cfg)
     labelled = cleaned.select(F.lit("train").alias("split"), *train.columns)
-    rows = labelled.unionByName(read_test(spark, data_dir), allowMissingColumns=True)
-    features = feat.build_features(rows, maps, cfg)
+    rows = labelled.unionByName(test, allowMissingColumns=True)
+    features = feat.build_features(rows, maps, cfg, cut=False)
     return write_and_reload(features, out or work_path(spark, "features"))
 
 
@@ -214,7 +221,7 @@ LABEL_ENCODE_COLUMNS_SQL = "\nUNION ALL\n".join(
 )
 
 
-def model_matrix(features: DataFrame, scale_by: str = "role") -> DataFrame:
+def model_matrix(features: DataFrame, scale_by: str | None = "role") -> DataFrame:
     """The 34-feature matrix with ``split``, ``row_seq``, ``role``, ``instance_id`` and label.
 
     19 columns are min-max scaled per ``scale_by`` group (per role, as the
@@ -233,4 +240,5 @@ def model_matrix(features: DataFrame, scale_by: str = "role") -> DataFrame:
 def build_model_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Features -> the 34-feature model matrix, written as a table."""
     features = feature_table(spark, data_dir)
-    return write_and_reload(model_matrix(features), work_path(spark, "model_matrix"))
+    return write_and_reload(model_matrix(features, PRESET.scale_by),
+                            work_path(spark, "model_matrix"))

@@ -67,3 +67,38 @@ def test_leak_free_maps_ignore_validation_labels(spark, sf001, tmp_path):
         "row_seq", *cols)
     assert a.count() == b.count() > 0
     assert a.exceptAll(b).count() == 0
+
+
+def test_sentinel_as_null_features(spark, sf0001):
+    """With the -1 code read as NULL, NULL keys still find their map row."""
+    from dataclasses import replace
+
+    from pyspark.sql import functions as F
+
+    from clickcvr.config import PRESET
+    from clickcvr.plans.rates import GENDER_RATE_SQL
+    from tests.oracle import duck
+
+    cfg = replace(PRESET, sentinel_as_null=True)
+    feats = features.feature_table(spark, sf0001, cfg)
+    assert feats.filter(F.col("user_age_level") == -1).count() == 0
+    missing = feats.filter(F.col("user_age_level").isNull()).count()
+    assert missing > 0
+    # The gender map is fitted on the converted table, so the -1 group becomes the NULL group.
+    want = {r[0]: r[3] for r in duck(sf0001).execute(GENDER_RATE_SQL).fetchall()}
+    raw = spark.read.parquet(f"{sf0001}/ad_train.parquet").select("row_seq", "user_gender_id")
+    joined = feats.filter(F.col("split") == "train").join(raw, "row_seq")
+    for r in joined.select("user_gender_id", "gender_trade_rate").distinct().collect():
+        assert r["gender_trade_rate"] == want[r["user_gender_id"]]
+
+
+def test_single_scaler_bounds(spark, sf0001):
+    from clickcvr.config import SCALED_FEATURES
+
+    feats = features.feature_table(spark, sf0001)
+    m = features.model_matrix(feats, scale_by=None).collect()
+    for c in SCALED_FEATURES:
+        vals = [r[c] for r in m if r[c] != -1.0]
+        if vals:
+            assert min(vals) >= 0.0 and max(vals) <= 1.0
+            assert min(vals) == 0.0 or max(vals) == min(vals)
