@@ -70,3 +70,41 @@ def with_time_parts(df, cfg: LogConfig = PRESET, ts: str = "context_timestamp"):
         local_minute(ts, cfg.tz).alias("minute"),
         weekday_code(ts, cfg.tz).alias("dow"),
     )
+
+
+def _zone(tz: str):
+    import re
+    from datetime import timedelta, timezone
+    from zoneinfo import ZoneInfo
+
+    m = re.fullmatch(r"([+-])(\d{2}):(\d{2})", tz)
+    if m:
+        sign = 1 if m.group(1) == "+" else -1
+        return timezone(sign * timedelta(hours=int(m.group(2)), minutes=int(m.group(3))))
+    return ZoneInfo(tz)
+
+
+def day_bounds(days, cfg: LogConfig = PRESET) -> tuple[int, int]:
+    """Epoch seconds [first, last) covering the local days ``days`` (min to max day)."""
+    from datetime import date, datetime, timedelta
+
+    zone = _zone(cfg.tz)
+    origin = date.fromisoformat(cfg.origin_date)
+
+    def start(d: int) -> int:
+        local = datetime.combine(origin + timedelta(days=d), datetime.min.time(), zone)
+        return int(local.timestamp())
+
+    return start(min(days)), start(max(days) + 1)
+
+
+def in_days(days, cfg: LogConfig = PRESET, ts: str = "context_timestamp") -> Column:
+    """Rows whose local day is in ``days``.
+
+    The exact test is on the derived day; the epoch-second range beside it is
+    a plain comparison on the stored column, which Parquet scans use to skip
+    row groups of a time-ordered log.
+    """
+    lo, hi = day_bounds(days, cfg)
+    secs = F.col(ts)
+    return (secs >= F.lit(lo)) & (secs < F.lit(hi)) & day_index(ts, cfg).isin(*days)

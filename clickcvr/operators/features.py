@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from clickcvr.config import CLICK_COLUMNS, LABEL, PRESET, ROW_SEQ, SPLIT, LogConfig
 from clickcvr.functions.lists import list_feature_columns
 from clickcvr.functions.recode import bucket_user_star
-from clickcvr.functions.time import with_time_parts
+from clickcvr.functions.time import in_days, with_time_parts
 from clickcvr.operators.joins import attach_group_count, left_join_per_key
 from clickcvr.operators.stats import StatMaps
 from clickcvr.session import cut_lineage
@@ -151,7 +151,9 @@ def build_features(rows: DataFrame, maps: StatMaps, cfg: LogConfig = PRESET,
     tokens and the star bucket.  Rows whose positive-review rate is NULL are
     dropped (the -1 code is a value and stays).
     """
-    timed = with_time_parts(rows, cfg).withColumn("role", role_of_day(cfg))
+    role_days = sorted({*cfg.train_days, *cfg.validation_days, *cfg.test_days})
+    timed = with_time_parts(rows.filter(in_days(role_days, cfg)), cfg).withColumn(
+        "role", role_of_day(cfg))
     timed = timed.filter(F.col("role").isNotNull())
     # Every count below aggregates these rows and joins back to them; unless
     # the caller's rows are already read from files, write them once rather

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from clickcvr.config import LABEL, PRESET, LogConfig
 from clickcvr.functions.rates import n0, n1, ratio
-from clickcvr.functions.time import day_index, local_hour
+from clickcvr.functions.time import day_index, in_days, local_hour
 
 
 def label_counts(df: DataFrame, keys: Sequence[str], label: str = LABEL) -> DataFrame:
@@ -39,7 +39,7 @@ def with_day_hour(df: DataFrame, cfg: LogConfig = PRESET) -> DataFrame:
 
 def hourly_odds(df: DataFrame, cfg: LogConfig = PRESET) -> DataFrame:
     """Per labelled day and local hour: ``n1``, ``n0`` and ``hour_count`` = odds (NULL if one class)."""
-    timed = with_day_hour(df, cfg).filter(F.col("day").isin(*cfg.map_days))
+    timed = with_day_hour(df.filter(in_days(cfg.map_days, cfg)), cfg)
     return label_rate(timed, ["day", "hour"], "hour_count", "odds", "null")
 
 

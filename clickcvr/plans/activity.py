@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from clickcvr.config import LABEL, PRESET, ROW_SEQ
-from clickcvr.functions.time import day_index
+from clickcvr.functions.time import day_index, in_days
 from clickcvr.operators.joins import attach_group_count, left_join_per_key
 from clickcvr.operators.profiling import equal_width_histogram
 from clickcvr.operators.stats import with_day_hour
@@ -17,7 +17,7 @@ from clickcvr.sources.tables import read_all_splits, read_train
 
 def hourly_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clicks per hour of days 1-8 (all splits) and the hour's share of its day."""
-    timed = with_day_hour(read_all_splits(spark, data_dir)).filter(F.col("day").between(1, 8))
+    timed = with_day_hour(read_all_splits(spark, data_dir).filter(in_days(range(1, 9))))
     per_hour = timed.groupBy("day", "hour").agg(F.count(F.lit(1)).alias("clicks"))
     # The aggregate has at most 24 rows per day; the per-day window is that small.
     day_total = F.sum("clicks").over(Window.partitionBy("day"))
@@ -40,8 +40,7 @@ def hourly_label_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     as it has: an exact percentile with the group size as frequency.  Groups
     per (hour, outcome) are at most the number of days.
     """
-    timed = with_day_hour(read_train(spark, data_dir)).filter(
-        F.col("day").isin(*PRESET.labelled_days))
+    timed = with_day_hour(read_train(spark, data_dir).filter(in_days(PRESET.labelled_days)))
     groups = timed.groupBy("day", "hour", LABEL).agg(F.count(F.lit(1)).alias("c"))
     groups = groups.withColumn("v", F.ln(F.col("c").cast("double")))
     q = F.percentile(F.col("v"), [0.25, 0.5, 0.75], F.col("c"))
@@ -164,7 +163,7 @@ def heavy_user_conversion(spark: SparkSession, data_dir: str, threshold: int = 1
     """Day-1 rate of users with more than ``threshold`` clicks in the whole log, and the day's."""
     train = read_train(spark, data_dir).select(ROW_SEQ, "user_id", LABEL, "context_timestamp")
     counted = attach_group_count(train, ["user_id"], "__user_clicks")
-    day1 = counted.filter(day_index("context_timestamp") == 1)
+    day1 = counted.filter(in_days([1]))
     heavy = F.col("__user_clicks") > threshold
     conv = F.col(LABEL) == 1
     agg = day1.agg(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from clickcvr.config import ENCODED_FEATURES, LABEL, MODEL_FEATURES, PRESET, ROW_SEQ, \
     SCALED_FEATURES, LogConfig
-from clickcvr.functions.time import day_index, local_hour
+from clickcvr.functions.time import day_index, in_days, local_hour
 from clickcvr.operators import cleaning
 from clickcvr.operators import features as feat
 from clickcvr.operators.matrix import apply_label_codes, fit_label_codes, minmax_scale
@@ -75,7 +75,7 @@ def _maps(spark: SparkSession, data_dir: str, cfg: LogConfig = PRESET) -> StatMa
 
 def _day_maps(spark: SparkSession, data_dir: str, mode: str) -> DataFrame:
     maps = _maps(spark, data_dir)
-    rows = _timed_all(spark, data_dir).filter(F.col("day").between(1, 8))
+    rows = _timed_all(spark, data_dir).filter(in_days(range(1, 9)))
     return feat.attach_day_maps(rows, maps, PRESET, mode).select(
         "split", ROW_SEQ, "day", "hour_count", "collected_level_count")
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from clickcvr.config import PRESET
 from clickcvr.functions.rates import clipped_log_loss, n0, n1, ratio
-from clickcvr.functions.time import day_index
+from clickcvr.functions.time import day_index, in_days
 from clickcvr.operators import stats
 from clickcvr.operators.profiling import rank_rows, top_k
 from clickcvr.plans.sql import DAY, HOUR, N0, N1
@@ -228,8 +228,8 @@ FROM ad_train GROUP BY ROLLUP ({DAY})
 
 def day_hour_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rate per labelled day and hour, and per mille to one decimal (half-even)."""
-    timed = stats.with_day_hour(read_train(spark, data_dir)).filter(
-        F.col("day").between(1, 7))
+    timed = stats.with_day_hour(read_train(spark, data_dir).filter(
+        in_days(PRESET.labelled_days)))
     agg = timed.groupBy("day", "hour").agg(
         F.count(F.lit(1)).alias("clicks"), F.avg(F.col("is_trade").cast("double")).alias("rate"))
     return agg.withColumn("per_mille", F.bround(F.col("rate") * 1000, 1))
@@ -307,12 +307,12 @@ def log_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     decided by the planner from the aggregate's size.
     """
     timed = read_train(spark, data_dir).withColumn("day", day_index("context_timestamp"))
-    fit = timed.filter(F.col("day").isin(*PRESET.train_days))
+    fit = timed.filter(in_days(PRESET.train_days))
     # The prior is one number; it enters the plan as a literal.
     prior = fit.agg(F.avg(F.col("is_trade").cast("double"))).first()[0]
     levels = stats.label_counts(fit, ["item_price_level"]).select(
         "item_price_level", ratio("n1", "n0", "rate", "null").alias("level_rate"))
-    valid = timed.filter(F.col("day").isin(*PRESET.validation_days))
+    valid = timed.filter(in_days(PRESET.validation_days))
     scored = (valid.join(levels, "item_price_level", "left")
               .withColumn("prior", F.lit(prior).cast("double"))
               .withColumn("p", F.coalesce("level_rate", "prior")))

@@ -164,3 +164,22 @@ def test_model_matrix_properties(spark, sf0001):
         assert codes == list(range(len(codes))), c
     keys = [(r["split"], r["row_seq"]) for r in rows]
     assert len(keys) == len(set(keys))
+
+
+def test_day_bounds_and_pushed_range(spark, sf0001):
+    from dataclasses import replace
+
+    from clickcvr.config import PRESET
+    from clickcvr.functions.time import day_bounds
+    from clickcvr.plans import rates
+
+    # Day 1 of the preset is 2026-06-09 local (UTC+8): it starts at 16:00 UTC the day before.
+    assert day_bounds([1]) == (1780934400, 1780934400 + 86400)
+    utc = replace(PRESET, tz="UTC")
+    assert day_bounds([1, 7], utc) == (1780963200, 1780963200 + 7 * 86400)
+    # Across a daylight-saving change a local day is not 86,400 seconds.
+    ny = replace(PRESET, tz="America/New_York", origin_date="2026-03-07")
+    lo, hi = day_bounds([1], ny)
+    assert hi - lo == 23 * 3600
+    plan = rates.hourly_odds_by_day(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThanOrEqual(context_timestamp," in plan
