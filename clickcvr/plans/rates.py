@@ -336,3 +336,41 @@ s AS (SELECT is_trade AS y, least(greatest(coalesce(lv.r, prior.prior), 1e-15),
 SELECT count(*) AS rows, avg(-(y * ln(p) + (1 - y) * ln(1 - p))) AS log_loss,
        avg(-(y * ln(q) + (1 - y) * ln(1 - q))) AS prior_log_loss FROM s
 """
+
+
+def category_prediction_match(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rate of labelled clicks by how well the search's predicted categories name the item's.
+
+    ``match`` is ``leaf`` when the item's last (most specific) category is
+    among the predicted category keys, ``any`` when only a less specific one
+    is, ``none`` otherwise; a missing prediction (NULL or ``-1``) is
+    ``no_prediction``.  Array functions on each row, then one aggregation.
+    """
+    train = read_train(spark, data_dir)
+    cats = F.split(F.col("item_category_list"), ";", -1)
+    entries = F.split(F.col("predict_category_property"), ";", -1)
+    keys = F.transform(entries, lambda e: F.substring_index(e, ":", 1))
+    leaf = F.element_at(cats, -1)
+    pred = F.col("predict_category_property")
+    match = (F.when(pred.isNull() | (pred == "-1"), F.lit("no_prediction"))
+             .when(F.array_contains(keys, leaf), F.lit("leaf"))
+             .when(F.arrays_overlap(cats, keys), F.lit("any"))
+             .otherwise(F.lit("none")))
+    return stats.label_rate(train.withColumn("match", match), ["match"], "rate", "rate",
+                            "true").select("match", "n1", "n0", "rate")
+
+
+CATEGORY_PREDICTION_MATCH_SQL = f"""
+WITH t AS (
+  SELECT is_trade, string_split(item_category_list, ';') AS cats,
+         list_transform(string_split(predict_category_property, ';'),
+                        lambda e: split_part(e, ':', 1)) AS keys,
+         predict_category_property AS pred FROM ad_train)
+SELECT match, {N1} AS n1, {N0} AS n0, {N1} / ({N1} + {N0}) AS rate FROM (
+  SELECT is_trade,
+         CASE WHEN pred IS NULL OR pred = '-1' THEN 'no_prediction'
+              WHEN list_contains(keys, cats[-1]) THEN 'leaf'
+              WHEN len(list_intersect(cats, keys)) > 0 THEN 'any'
+              ELSE 'none' END AS match FROM t)
+GROUP BY match
+"""

@@ -24,6 +24,7 @@ CASES = [
     (rates.level_count_by_day, rates.LEVEL_COUNT_BY_DAY_SQL),
     (rates.fit_stat_maps, rates.FIT_STAT_MAPS_SQL),
     (rates.log_loss, rates.LOG_LOSS_SQL),
+    (rates.category_prediction_match, rates.CATEGORY_PREDICTION_MATCH_SQL),
 ]
 
 
