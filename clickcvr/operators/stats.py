@@ -166,11 +166,11 @@ class StatMaps:
 
 def fit_stat_maps(spark: SparkSession, labelled: DataFrame, path: str,
                   cfg: LogConfig = PRESET) -> tuple[DataFrame, StatMaps]:
-    """Fit the five maps, persist them as one Parquet table at ``path``, and read them back.
+    """Fit the five maps, persist them under ``path`` (one folder per map), and read them back.
 
-    The table is tiny (days x hours, days x levels, and three code lists), and
-    reading it back lets the planner broadcast it by its real size.
+    The tables are tiny (days x hours, days x levels, and three code lists),
+    and reading them back lets the planner broadcast them by their real size.
     """
-    stat_maps_long(labelled, cfg).write.mode("errorifexists").parquet(path)
-    long = spark.read.parquet(path)
+    stat_maps_long(labelled, cfg).write.mode("errorifexists").partitionBy("map").parquet(path)
+    long = spark.read.parquet(path).select("map", "day", "key", "value")
     return long, StatMaps.from_long(long)
