@@ -44,14 +44,25 @@ SECTIONS = (
 )
 
 
-def exploratory_profile_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write every profile section as a Parquet table; return (section, rows, path)."""
+def exploratory_profile_run(spark: SparkSession, data_dir: str,
+                            concurrent_sections: int = 4) -> DataFrame:
+    """Write every profile section as a Parquet table; return (section, rows, path).
+
+    Sections are independent jobs; up to ``concurrent_sections`` of them are
+    submitted at once, so small sections fill the cores that large ones leave idle.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
     root = work_path(spark, "profile")
-    index = []
-    for name, job in SECTIONS:
+
+    def run(section):
+        name, job = section
         path = f"{root}/{name}"
         job(spark, data_dir).write.parquet(path)
-        index.append((name, spark.read.parquet(path).count(), path))
+        return name, spark.read.parquet(path).count(), path
+
+    with ThreadPoolExecutor(max_workers=concurrent_sections) as pool:
+        index = list(pool.map(run, SECTIONS))
     schema = StructType([StructField("section", StringType()), StructField("rows", LongType()),
                          StructField("path", StringType())])
     return spark.createDataFrame(index, schema)
