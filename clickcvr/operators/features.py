@@ -155,9 +155,8 @@ def build_features(rows: DataFrame, maps: StatMaps, cfg: LogConfig = PRESET,
     timed = with_time_parts(rows.filter(in_days(role_days, cfg)), cfg).withColumn(
         "role", role_of_day(cfg))
     timed = timed.filter(F.col("role").isNotNull())
-    # Every count below aggregates these rows and joins back to them; unless
-    # the caller's rows are already read from files, write them once rather
-    # than recompute their lineage for each.
+    # Every count below aggregates these rows and joins back to them: write
+    # them once (time parts included) rather than recompute them for each.
     if cut:
         timed = cut_lineage(timed, "timed_rows")
     counted = user_shop_burst(user_day_count(item_day_count(timed)), cfg)

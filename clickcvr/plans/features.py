@@ -133,11 +133,12 @@ FROM {ALL_SPLITS} a LEFT JOIN p USING (item_price_level) LEFT JOIN s USING (shop
 
 
 def feature_table(spark: SparkSession, data_dir: str, cfg: LogConfig = PRESET,
-                  out: str | None = None) -> DataFrame:
+                  out: str | None = None, write_cleaned: bool = False) -> DataFrame:
     """Maps on the raw labelled log; cleaned labelled rows and all test rows -> features.
 
     The feature table is written and read back: it feeds scaling, encoding
-    and training, which scan it several times.
+    and training, which scan it several times.  ``write_cleaned`` also keeps
+    the cleaned labelled table as a table of its own.
     """
     train = read_train(spark, data_dir)
     test = read_test(spark, data_dir)
@@ -146,9 +147,9 @@ def feature_table(spark: SparkSession, data_dir: str, cfg: LogConfig = PRESET,
         test = cleaning.sentinel_to_null(test)
     cleaned = cleaning.clean_labelled(train, read_row_blocklist(spark, data_dir),
                                       read_shop_blocklist(spark, data_dir), cfg)
-    # The cleaned labelled table is a deliverable; reading it back also cuts
-    # the lineage that every count below would otherwise recompute.
-    cleaned = write_and_reload(cleaned.select(*train.columns), work_path(spark, "clean_labelled"))
+    if write_cleaned:
+        cleaned = write_and_reload(cleaned.select(*train.columns),
+                                   work_path(spark, "clean_labelled"))
     if cfg.fit_on == "raw_labelled":
         fit_rows = train
     elif cfg.fit_on == "clean_train":
@@ -158,7 +159,7 @@ def feature_table(spark: SparkSession, data_dir: str, cfg: LogConfig = PRESET,
     _, maps = fit_stat_maps(spark, fit_rows, work_path(spark, "stat_maps"), cfg)
     labelled = cleaned.select(F.lit("train").alias("split"), *train.columns)
     rows = labelled.unionByName(test, allowMissingColumns=True)
-    features = feat.build_features(rows, maps, cfg, cut=False)
+    features = feat.build_features(rows, maps, cfg)
     return write_and_reload(features, out or work_path(spark, "features"))
 
 
