@@ -11,6 +11,7 @@ each line is in the output exactly once.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -21,10 +22,13 @@ from clickcvr.sources.text_log import LINES_SCHEMA, check_lines, split_checked
 
 
 def _headers_so_far(spark: SparkSession, out_dir: str, batch_id: int) -> DataFrame | None:
+    """Header lines recorded by earlier batches, or None before the first batch wrote any."""
     try:
         known = spark.read.parquet(f"{out_dir}/headers")
-    except Exception:
-        return None
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
+            return None
+        raise
     return known.filter(F.col("batch_id") < batch_id).drop("batch_id")
 
 
