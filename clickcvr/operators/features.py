@@ -39,7 +39,8 @@ def burst_threshold(cfg: LogConfig = PRESET):
     return (expr.otherwise(base) if expr is not None else base).cast("int")
 
 
-def user_shop_burst(df: DataFrame, cfg: LogConfig = PRESET) -> DataFrame:
+def user_shop_burst(df: DataFrame, cfg: LogConfig = PRESET,
+                    with_user_count: bool = False) -> DataFrame:
     """Flag bursts of one user's clicks on one shop in a day.
 
     ``c`` = rows of the (day, user, shop) group; ``cc`` = ln(rows of that day
@@ -49,12 +50,23 @@ def user_shop_burst(df: DataFrame, cfg: LogConfig = PRESET) -> DataFrame:
     The (day, c) table is computed from the group table, not by a window on
     (day, c): most rows share a small ``c``, so such a window would be one
     hot partition.  Its join to the groups splits the hot sizes off.
+
+    With ``with_user_count`` the user's clicks that day (``user_count``) are
+    also added: they are the sum of the user's group sizes, attached to the
+    group table before the one join back to the rows, which saves a shuffle
+    of all rows.
     """
     keys = ["day", "user_id", "shop_id"]
     groups = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("__c"))
     per_size = groups.groupBy("day", "__c").agg(F.sum("__c").alias("__rows_with_c"))
     sized = left_join_per_key(groups, per_size, ["day", "__c"], "__rows_with_c")
-    sized = sized.select(*keys, "__c", F.ln(F.col("__rows_with_c").cast("double")).alias("__cc"))
+    extra = []
+    if with_user_count:
+        per_user = groups.groupBy("day", "user_id").agg(F.sum("__c").alias("user_count"))
+        sized = left_join_per_key(sized, per_user, ["day", "user_id"], "user_count")
+        extra = ["user_count"]
+    sized = sized.select(*keys, "__c", F.ln(F.col("__rows_with_c").cast("double")).alias("__cc"),
+                         *extra)
     rows = left_join_per_key(df, sized, keys, "__c")
     th = burst_threshold(cfg)
     above = F.col("__c") > F.col("effe_th")
@@ -159,7 +171,7 @@ def build_features(rows: DataFrame, maps: StatMaps, cfg: LogConfig = PRESET,
     # them once (time parts included) rather than recompute them for each.
     if cut:
         timed = cut_lineage(timed, "timed_rows")
-    counted = user_shop_burst(user_day_count(item_day_count(timed)), cfg)
+    counted = user_shop_burst(item_day_count(timed), cfg, with_user_count=True)
     joined = attach_stat_maps(attach_day_maps(counted, maps, cfg), maps)
     out = joined.select(
         SPLIT, ROW_SEQ, "role", *KEPT_RAW,

@@ -183,3 +183,16 @@ def test_day_bounds_and_pushed_range(spark, sf0001):
     assert hi - lo == 23 * 3600
     plan = rates.hourly_odds_by_day(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
     assert "GreaterThanOrEqual(context_timestamp," in plan
+
+
+@pytest.mark.parametrize("scale", ["sf0001", "odd"])
+def test_user_count_from_groups_equals_direct(spark, scale, request):
+    from clickcvr.functions.time import day_index
+    from clickcvr.operators import features as feat
+    from clickcvr.sources.tables import read_all_splits
+
+    data_dir = request.getfixturevalue(scale)
+    rows = read_all_splits(spark, data_dir).withColumn("day", day_index("context_timestamp"))
+    direct = feat.user_shop_burst(feat.user_day_count(rows))
+    nested = feat.user_shop_burst(rows, with_user_count=True).select(*direct.columns)
+    assert direct.exceptAll(nested).count() == 0 and nested.exceptAll(direct).count() == 0
