@@ -15,7 +15,6 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-
 from pyspark.storagelevel import StorageLevel
 
 from clickcvr.sources.text_log import LINES_SCHEMA, check_lines, split_checked
