@@ -127,19 +127,26 @@ def approx_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[floa
 def pairwise_correlation(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
     """Pearson correlation per pair over pairwise-complete rows; NULL for a constant column.
 
-    Each row is expanded into one ``(col_a, col_b, x, y)`` row per pair and
-    aggregated by pair, so the aggregate stays small whatever the number of
-    pairs and its partial step runs map-side.
+    Each row is expanded into one ``(pair, x, y)`` row per pair and
+    aggregated by the integer pair index, so the aggregate stays small
+    whatever the number of pairs, its partial step runs map-side, and the
+    expanded rows hash one int rather than two names.  The names are
+    attached to the one result row per pair.
     """
+    pairs = list(pairs)
     expanded = df.select(F.explode(F.array(*[
-        F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"),
+        F.struct(F.lit(i).alias("pair"),
                  F.col(a).cast("double").alias("x"), F.col(b).cast("double").alias("y"))
-        for a, b in pairs])).alias("p")).select("p.*")
+        for i, (a, b) in enumerate(pairs)])).alias("p")).select("p.*")
     both = F.col("x").isNotNull() & F.col("y").isNotNull()
     xs, ys = F.when(both, F.col("x")), F.when(both, F.col("y"))
-    stats = expanded.groupBy("col_a", "col_b").agg(
+    position = F.col("pair") + 1
+    stats = expanded.groupBy("pair").agg(
         F.covar_samp(xs, ys).alias("c"), F.stddev_samp(xs).alias("sx"),
-        F.stddev_samp(ys).alias("sy"))
+        F.stddev_samp(ys).alias("sy")).select(
+        F.element_at(F.array(*[F.lit(a) for a, _ in pairs]), position).alias("col_a"),
+        F.element_at(F.array(*[F.lit(b) for _, b in pairs]), position).alias("col_b"),
+        "c", "sx", "sy")
     denom = F.col("sx") * F.col("sy")
     corr = F.when((F.col("col_a") == F.col("col_b")) & (denom > 0), F.lit(1.0)).when(
         denom > 0, F.col("c") / denom)
