@@ -81,22 +81,25 @@ def missing_per_row(df: DataFrame, columns: Sequence[str]) -> "F.Column":
 
 
 def describe(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """count, mean, sample deviation, min, interpolated quartiles and max per column."""
-    aggs = []
-    for c in columns:
-        x = F.col(c).cast("double")
-        aggs += [F.count(x).alias(f"{c}__count"), F.avg(x).alias(f"{c}__mean"),
-                 F.stddev_samp(x).alias(f"{c}__std"), F.min(x).alias(f"{c}__min"),
-                 F.max(x).alias(f"{c}__max")]
-    wide = df.agg(*aggs)
-    moments = wide.select(F.explode(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col(f"{c}__count").alias("count"),
-                 F.col(f"{c}__mean").alias("mean"),
-                 F.when(F.col(f"{c}__count") >= 2, F.col(f"{c}__std")).alias("std"),
-                 F.col(f"{c}__min").alias("min"), F.col(f"{c}__max").alias("max"))
-        for c in columns])).alias("r")).select("r.*")
+    """count, mean, sample deviation, min, interpolated quartiles and max per column.
+
+    The moments are grouped by column name over the long (column, value)
+    rows that the quantiles use too: one small aggregate per column rather
+    than one aggregate with five outputs per column, which passes Spark's
+    field limit for generated code.  Every listed column gets a row, with
+    count 0 on an empty table.
+    """
     long = df.select(*[F.col(c).cast("double").alias(c) for c in columns]).unpivot(
         [], list(columns), "column_name", "value")
+    v = F.col("value")
+    stats = long.groupBy("column_name").agg(
+        F.count(v).alias("count"), F.avg(v).alias("mean"), F.stddev_samp(v).alias("std"),
+        F.min(v).alias("min"), F.max(v).alias("max"))
+    names = df.sparkSession.range(len(columns)).select(F.element_at(
+        F.array(*[F.lit(c) for c in columns]), (F.col("id") + 1).cast("int")).alias("column_name"))
+    moments = names.join(stats, "column_name", "left").select(
+        "column_name", F.coalesce(F.col("count"), F.lit(0)).alias("count"), "mean",
+        F.when(F.col("count") >= 2, F.col("std")).alias("std"), "min", "max")
     q = exact_quantiles(long, "column_name", "value", [0.25, 0.5, 0.75])
     wide_q = q.groupBy("column_name").pivot("p", [0.25, 0.5, 0.75]).agg(F.first("quantile"))
     wide_q = wide_q.select("column_name", F.col("`0.25`").alias("q25"), F.col("`0.5`").alias("q50"),

@@ -139,3 +139,19 @@ def test_log_loss_of_half(spark):
     # Clipping keeps the loss finite: about -ln(1e-15) per wrong certain guess.
     assert math.isclose(edge.agg(F.avg(clipped_log_loss("y", "p"))).first()[0],
                         -math.log(1e-15), rel_tol=1e-2)
+
+
+def test_describe_empty_and_single_value(spark):
+    from clickcvr.operators.profiling import describe
+
+    empty = spark.createDataFrame([], "a int, b double")
+    rows = {r["column_name"]: r for r in describe(empty, ["a", "b"]).collect()}
+    assert set(rows) == {"a", "b"}
+    assert all(r["count"] == 0 and r["mean"] is None and r["q50"] is None for r in rows.values())
+
+    one = spark.createDataFrame([(1, None)], "a int, b double")
+    rows = {r["column_name"]: r for r in describe(one, ["a", "b"]).collect()}
+    a = rows["a"]
+    assert (a["count"], a["mean"], a["std"], a["min"], a["max"]) == (1, 1.0, None, 1.0, 1.0)
+    assert (a["q25"], a["q50"], a["q75"]) == (1.0, 1.0, 1.0)
+    assert rows["b"]["count"] == 0 and rows["b"]["std"] is None
