@@ -2,9 +2,8 @@
 
 Every document is measured (symbols, repeated lines, repeated phrases, word
 length).  Mergeable quantile sketches of the measures are built per language
-and source, and merged upwards into sketches per language and of the whole
-corpus; a group with too few documents takes the limits of the next larger
-group.  A document is rejected when one of its measures lies far outside the
+and source, and merged into one per language; a group with too few documents
+takes the limits of its language.  A document is rejected when one of its measures lies far outside the
 usual range of its own group, so a source of, say, code or tables is judged by
 what is normal there.  Only DataFrame functions are used.
 
@@ -107,27 +106,18 @@ def fit_limits(rows: DataFrame, min_docs: int = 200, sketch_size: int = 400) ->
           for m in MEASURES])
     sketches = cut_lineage(sketches, "quality_sketches")
 
-    def merged(df, keys, suffix):
-        return df.groupBy(*keys).agg(
-            F.sum("docs").alias(f"docs{suffix}"),
-            *[F.kll_merge_agg_double(m.name).alias(m.name + suffix) for m in MEASURES])
-
-    by_lang = merged(sketches, ["lang"], "_lang")
-    whole = merged(sketches, [], "_all")
-    # One row joins every group: the sketches of the whole corpus.
+    by_lang = sketches.groupBy("lang").agg(
+        *[F.kll_merge_agg_double(m.name).alias(f"{m.name}_lang") for m in MEASURES])
     groups = (rows.select("lang", "source").distinct()
               .join(sketches.withColumnsRenamed({"lang": "__l", "source": "__s"}),
                     F.col("lang").eqNullSafe(F.col("__l"))
                     & F.col("source").eqNullSafe(F.col("__s")), "left").drop("__l", "__s")
               .join(by_lang.withColumnRenamed("lang", "__l"),
-                    F.col("lang").eqNullSafe(F.col("__l")), "left").drop("__l")
-              .withColumn("__one", F.lit(1))
-              .join(whole.withColumn("__one", F.lit(1)), "__one", "left").drop("__one"))
+                    F.col("lang").eqNullSafe(F.col("__l")), "left").drop("__l"))
     limits = []
     for m in MEASURES:
         sketch = (F.when(F.col("docs") >= min_docs, F.col(m.name))
-                  .when(F.col("docs_lang") >= min_docs, F.col(f"{m.name}_lang"))
-                  .otherwise(F.col(f"{m.name}_all")))
+                  .otherwise(F.col(f"{m.name}_lang")))
         low, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75))
         room = F.greatest(m.spreads * (high - low), F.lit(m.slack))
         limits += [(low - room).alias(f"{m.name}_min"), (high + room).alias(f"{m.name}_max")]
