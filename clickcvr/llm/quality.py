@@ -138,21 +138,25 @@ def judged(rows: DataFrame, limits: DataFrame) -> DataFrame:
         "kept", ~F.col("base_failed") & inside).drop(*added)
 
 
+def verdicts(docs: DataFrame) -> DataFrame:
+    """``doc_id``, the text's hash, the counts, ``base_failed`` and ``kept`` of every document."""
+    rows = measured(docs.select("doc_id", "lang", "source", "text")).withColumn(
+        "text_hash", F.xxhash64("text")).drop("text")
+    rows = cut_lineage(rows, "quality_measures")
+    return judged(rows, fit_limits(rows))
+
+
 def quality_report(docs: DataFrame) -> DataFrame:
     """Counts and verdict of every document, without its text."""
-    rows = measured(docs.select("doc_id", "lang", "source", "text")).drop("text")
-    rows = cut_lineage(rows, "quality_measures")
-    return judged(rows, fit_limits(rows)).select("doc_id", *COUNTS, "base_failed", "kept")
+    return verdicts(docs).select("doc_id", *COUNTS, "base_failed", "kept")
 
 
 def keep_good(docs: DataFrame) -> DataFrame:
     """The documents that pass, with the columns they came with.
 
-    The texts stay where they are read: only the small table of limits is
-    joined to them.
+    Rows that repeat an id are told apart by their texts.
     """
-    columns = {c: F.col(c) for c in docs.columns}
-    packed = docs.select("lang", "source", "text", F.struct(*columns.values()).alias("__row"))
-    slim = measured(docs.select("lang", "source", "text")).drop("text")
-    limits = fit_limits(cut_lineage(slim, "quality_measures"))
-    return judged(measured(packed), limits).filter("kept").select("__row.*")
+    rejected = cut_lineage(verdicts(docs).filter("NOT kept").select(
+        F.col("doc_id").alias("__id"), F.col("text_hash").alias("__hash")).distinct(), "rejected")
+    return docs.join(rejected, docs["doc_id"].eqNullSafe(F.col("__id"))
+                     & (F.xxhash64(docs["text"]) == F.col("__hash")), "left_anti")
