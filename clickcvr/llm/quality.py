@@ -154,9 +154,10 @@ def quality_report(docs: DataFrame) -> DataFrame:
 def keep_good(docs: DataFrame) -> DataFrame:
     """The documents that pass, with the columns they came with.
 
-    Rows that repeat an id are told apart by their texts.
+    Rows that repeat an id are told apart by their texts.  The list of rejected
+    documents grows with the corpus, so it is joined by sorting at every size.
     """
     rejected = cut_lineage(verdicts(docs).filter("NOT kept").select(
         F.col("doc_id").alias("__id"), F.col("text_hash").alias("__hash")).distinct(), "rejected")
-    return docs.join(rejected, docs["doc_id"].eqNullSafe(F.col("__id"))
+    return docs.join(rejected.hint("merge"), docs["doc_id"].eqNullSafe(F.col("__id"))
                      & (F.xxhash64(docs["text"]) == F.col("__hash")), "left_anti")

@@ -202,7 +202,10 @@ def similar_groups(docs: DataFrame, n: int = 5, threshold: float = 0.8,
 
 
 def keep_one_each(docs: DataFrame) -> DataFrame:
-    """The documents without those that belong to the group of a smaller id."""
+    """The documents without those that belong to the group of a smaller id.
+
+    Their list grows with the corpus, so it is joined by sorting at every size.
+    """
     surplus = cut_lineage(similar_groups(docs).filter("class_id != doc_id").select("doc_id"),
                           "surplus")
-    return docs.join(surplus, "doc_id", "left_anti").select(*docs.columns)
+    return docs.join(surplus.hint("merge"), "doc_id", "left_anti").select(*docs.columns)
