@@ -173,7 +173,7 @@ def test_search_equals_brute_force(spark, monkeypatch):
     data = np.round(rng.normal(size=(500, 6)), 1)
     data[100:300] = data[7]
     rows = [(i, v) for i, v in enumerate(data.tolist())]
-    odd = [(900, None), (901, [1.0, None, 1, 1, 1, 1]), (902, [float("nan")] * 6)]
+    odd = [(900, None), (901, [1.0, None, 1.0, 1.0, 1.0, 1.0]), (902, [float("nan")] * 6)]
     table = vector_search.whole_numbers(spark.createDataFrame(
         rows + odd, "vec_id long, embedding array<double>"))
     got = sorted(map(tuple, vector_search.top_k(table, table.filter("vec_id % 50 = 0")).collect()))
