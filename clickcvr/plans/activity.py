@@ -8,7 +8,7 @@ from pyspark.sql.window import Window
 
 from clickcvr.config import LABEL, PRESET, ROW_SEQ
 from clickcvr.functions.time import day_index, in_days
-from clickcvr.operators.joins import attach_group_count, left_join_per_key
+from clickcvr.operators.joins import left_join_per_key
 from clickcvr.operators.profiling import equal_width_histogram
 from clickcvr.operators.stats import with_day_hour
 from clickcvr.plans.sql import ALL_SPLITS, DAY, HOUR, N1
@@ -161,16 +161,17 @@ JOIN s USING (group_size) GROUP BY ALL
 
 def heavy_user_conversion(spark: SparkSession, data_dir: str, threshold: int = 14) -> DataFrame:
     """Day-1 rate of users with more than ``threshold`` clicks in the whole log, and the day's."""
-    train = read_train(spark, data_dir).select(ROW_SEQ, "user_id", LABEL, "context_timestamp")
-    counted = attach_group_count(train, ["user_id"], "__user_clicks")
-    day1 = counted.filter(in_days([1]))
-    heavy = F.col("__user_clicks") > threshold
-    conv = F.col(LABEL) == 1
-    agg = day1.agg(
-        F.count_distinct(F.when(heavy, F.col("user_id"))).alias("heavy_users"),
-        F.count_if(heavy).alias("heavy_rows"),
-        F.count_if(heavy & conv).alias("heavy_conversions"),
-        F.count(F.lit(1)).alias("day_rows"), F.count_if(conv).alias("day_conversions"))
+    day1, conv = in_days([1]), F.col(LABEL) == 1
+    users = read_train(spark, data_dir).groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("clicks"), F.count_if(day1).alias("day1"),
+        F.count_if(day1 & conv).alias("bought"))
+    heavy = F.col("clicks") > threshold
+    agg = users.agg(
+        F.count_if(heavy & (F.col("day1") > 0) & F.col("user_id").isNotNull()).alias("heavy_users"),
+        F.coalesce(F.sum(F.when(heavy, F.col("day1"))), F.lit(0)).alias("heavy_rows"),
+        F.coalesce(F.sum(F.when(heavy, F.col("bought"))), F.lit(0)).alias("heavy_conversions"),
+        F.coalesce(F.sum("day1"), F.lit(0)).alias("day_rows"),
+        F.coalesce(F.sum("bought"), F.lit(0)).alias("day_conversions"))
     return agg.select(
         "heavy_users", "heavy_rows", "heavy_conversions",
         F.try_divide(F.col("heavy_conversions").cast("double"),

@@ -41,10 +41,11 @@ LINES_SCHEMA = StructType([StructField("file_name", StringType(), False),
                            StructField("line_no", LongType(), False),
                            StructField("line", StringType())])
 
-# An optional minus sign and ASCII digits.
-INTEGER_PATTERN = r"^-?[0-9]+$"
+# An optional minus sign and ASCII digits.  "\z" is the very end; "$" would let a carriage
+# return after the digits pass.
+INTEGER_PATTERN = r"^-?[0-9]+\z"
 # A decimal number: optional sign, digits with an optional fraction, optional exponent.
-DECIMAL_PATTERN = r"^[-+]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][-+]?[0-9]+)?$"
+DECIMAL_PATTERN = r"^[-+]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][-+]?[0-9]+)?\z"
 
 
 def split_of_file(file_name: Column) -> Column:

@@ -6,6 +6,7 @@ import re
 import pytest
 
 from clickcvr.plans.ingest import ingest_click_files, ingest_lines
+from clickcvr.sources import text_log
 from clickcvr.sources.text_log import CLICK_TYPES, TYPED_COLUMNS
 from tests.oracle import duck
 
@@ -114,3 +115,11 @@ def test_text_files_round_trip(spark, sf0001, tmp_path):
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert sorted((r["file_name"], r["line_no"], r["line"]) for r in got) == sorted(lines)
+
+
+def test_carriage_return_after_digits_is_no_number(spark):
+    # Deliberately corrupted fields: digits followed by a carriage return.
+    fields = spark.createDataFrame([("12\r",), ("12\n",), ("12",)], "x string")
+    for pattern in (text_log.INTEGER_PATTERN, text_log.DECIMAL_PATTERN):
+        assert [r[0] for r in fields.select(fields.x.rlike(pattern)).collect()] == [
+            False, False, True]
