@@ -132,8 +132,8 @@ class TreeSettings:
 
     learning_rate: float = 0.01
     max_trees: int = 20000
-    max_depth: int = 8
-    max_leaves: int = 35
+    # Spark ML limits trees by depth alone: depth 5 means at most 32 leaves.
+    depth: int = 5
     column_fraction: float = 0.8
     row_fraction: float = 0.9
     seed: int = 0
@@ -141,6 +141,8 @@ class TreeSettings:
     # Histogram bins per feature in the tree learner, and the fewest rows a leaf may hold.
     max_bins: int = 32
     min_leaf_rows: int = 20
+    # Trees that are fitted to the same gradients, in the same passes over the rows.
+    trees_per_round: int = 10
 
 
 @dataclass(frozen=True)
@@ -161,7 +163,7 @@ class LogConfig:
     # Labelled days the per-day statistic maps are fitted on.
     map_days: tuple[int, ...] = (1, 2, 3, 4, 5, 6, 7)
     # Which fitted day a row's day-keyed map lookup reads: "rotate" reads day
-    # (day mod 7) + 1 (the preset), "previous" the day before.
+    # (day mod 7) + 1 (the preset), "previous" the latest fitted day before the row's.
     day_map: str = "rotate"
     # Rows the statistic maps are fitted on: "raw_labelled" (every labelled
     # row before cleaning, validation day included: the preset) or
@@ -191,5 +193,12 @@ class LogConfig:
     def labelled_days(self) -> tuple[int, ...]:
         return self.train_days + self.validation_days
 
+    @property
+    def fitted_days(self) -> tuple[int, ...]:
+        """Days that the per-day statistic maps have entries for."""
+        if self.fit_on == "clean_train":
+            return tuple(d for d in self.map_days if d in self.train_days)
+        return self.map_days
+
 
 PRESET = LogConfig()

@@ -19,14 +19,19 @@ from clickcvr.operators.stats import StatMaps
 from clickcvr.session import cut_lineage
 
 
+def _row_key(df: DataFrame) -> list[str] | None:
+    """The columns that number the rows of a log, if ``df`` has them."""
+    return [c for c in (SPLIT, ROW_SEQ) if c in df.columns] or None
+
+
 def item_day_count(df: DataFrame) -> DataFrame:
     """``item_count`` = rows with this row's (day, item_id); needs a ``day`` column."""
-    return attach_group_count(df, ["day", "item_id"], "item_count")
+    return attach_group_count(df, ["day", "item_id"], "item_count", salt_by=_row_key(df))
 
 
 def user_day_count(df: DataFrame) -> DataFrame:
     """``user_count`` = rows with this row's (day, user_id); needs a ``day`` column."""
-    return attach_group_count(df, ["day", "user_id"], "user_count")
+    return attach_group_count(df, ["day", "user_id"], "user_count", salt_by=_row_key(df))
 
 
 def burst_threshold(cfg: LogConfig = PRESET):
@@ -39,39 +44,45 @@ def burst_threshold(cfg: LogConfig = PRESET):
     return (expr.otherwise(base) if expr is not None else base).cast("int")
 
 
-def user_shop_burst(df: DataFrame, cfg: LogConfig = PRESET,
-                    with_user_count: bool = False) -> DataFrame:
-    """Flag bursts of one user's clicks on one shop in a day.
+def user_shop_groups(df: DataFrame) -> DataFrame:
+    """One row per (day, user, shop), as a written table.
 
-    ``c`` = rows of the (day, user, shop) group; ``cc`` = ln(rows of that day
-    whose own ``c`` is the same).  Adds ``effe_th``, ``user_shop_count`` (c
-    above the threshold, else 0) and ``user_shop_count_count`` (cc, else 0).
+    ``__c`` = rows of the group; ``__cc`` = ln(rows of that day whose own
+    ``__c`` is the same); ``user_count`` = rows of the user that day.
 
     The (day, c) table is computed from the group table, not by a window on
     (day, c): most rows share a small ``c``, so such a window would be one
     hot partition.  Its join to the groups splits the hot sizes off.
-
-    With ``with_user_count`` the user's clicks that day (``user_count``) are
-    also added: they are the sum of the user's group sizes, attached to the
-    group table before the one join back to the rows, which saves a shuffle
-    of all rows.
     """
     keys = ["day", "user_id", "shop_id"]
-    groups = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("__c"))
-    per_size = groups.groupBy("day", "__c").agg(F.sum("__c").alias("__rows_with_c"))
+    groups = cut_lineage(df.groupBy(*keys).agg(F.count(F.lit(1)).alias("__c")), "groups")
+    per_size = cut_lineage(groups.groupBy("day", "__c").agg(
+        F.sum("__c").alias("__rows_with_c")), "group_sizes")
+    per_user = cut_lineage(groups.groupBy("day", "user_id").agg(
+        F.sum("__c").alias("user_count")), "user_days")
     sized = left_join_per_key(groups, per_size, ["day", "__c"], "__rows_with_c")
-    extra = []
-    if with_user_count:
-        per_user = groups.groupBy("day", "user_id").agg(F.sum("__c").alias("user_count"))
-        sized = left_join_per_key(sized, per_user, ["day", "user_id"], "user_count")
-        extra = ["user_count"]
-    sized = sized.select(*keys, "__c", F.ln(F.col("__rows_with_c").cast("double")).alias("__cc"),
-                         *extra)
-    rows = left_join_per_key(df, sized, keys, "__c")
-    th = burst_threshold(cfg)
+    sized = left_join_per_key(sized, per_user, ["day", "user_id"], "user_count")
+    return cut_lineage(sized.select(
+        *keys, "__c", F.ln(F.col("__rows_with_c").cast("double")).alias("__cc"), "user_count"),
+        "user_shop_groups")
+
+
+def user_shop_burst(df: DataFrame, cfg: LogConfig = PRESET,
+                    groups: DataFrame | None = None) -> DataFrame:
+    """Flag bursts of one user's clicks on one shop in a day.
+
+    Adds ``effe_th``, ``user_shop_count`` (the clicks of the row's (day, user,
+    shop) group if above the threshold, else 0) and ``user_shop_count_count``
+    (ln of that day's rows in groups of the same size, else 0).  If the
+    ``user_shop_groups`` are given, their ``user_count`` is added as well.
+    """
+    if groups is None:
+        groups = user_shop_groups(df).drop("user_count")
+    rows = left_join_per_key(df, groups, ["day", "user_id", "shop_id"], "__c",
+                             salt_by=_row_key(df))
     above = F.col("__c") > F.col("effe_th")
     return (
-        rows.withColumn("effe_th", th)
+        rows.withColumn("effe_th", burst_threshold(cfg))
         .withColumn("user_shop_count", F.when(above, F.col("__c")).otherwise(F.lit(0)).cast("long"))
         .withColumn("user_shop_count_count",
                     F.when(above, F.col("__cc")).otherwise(F.lit(0.0)).cast("double"))
@@ -84,13 +95,15 @@ def map_day(cfg: LogConfig = PRESET, mode: str | None = None):
 
     ``rotate``: day (day mod 7) + 1, the preset's lookup into its seven
     fitted days (so training rows read the next day's labels).  ``previous``:
-    the day before, which never reads a row's own or a later day.
+    the latest fitted day before the row's own, so never its own or a later
+    one; the first fitted day and those before it have none.
     """
     mode = mode or cfg.day_map
     if mode == "rotate":
         return (F.pmod(F.col("day"), F.lit(7)) + 1).cast("int")
     if mode == "previous":
-        return (F.col("day") - 1).cast("int")
+        earlier = [F.when(F.col("day") > d, d) for d in sorted(cfg.fitted_days, reverse=True)]
+        return F.coalesce(*earlier, F.col("day") - 1).cast("int")
     raise ValueError(f"day_map must be 'rotate' or 'previous', not {mode!r}")
 
 
@@ -143,13 +156,18 @@ KEPT_RAW = ("instance_id", "item_id", "item_brand_id", "item_city_id", "item_sal
             "context_page_id", "shop_id", "shop_review_num_level",
             "shop_review_positive_rate", "shop_score_service", LABEL)
 
+# Keys that the statistic maps are looked up by, besides day and hour.
+MAP_KEYS = ("item_price_level", "shop_star_level", "user_gender_id", "item_collected_level")
+
+LIST_FEATURES = ("len_item_category", "len_item_property", "len_predict_category_property",
+                 "category_1", "category_2", "property_0", "property_1", "property_2",
+                 "predict_category_0")
+
 DERIVED = ("time_", "day", "hour", "minute", "dow",
            "item_count", "user_count", "user_shop_count", "user_shop_count_count", "effe_th",
            "hour_count", "collected_level_count", "item_price_rate", "shop_star_rate",
            "gender_trade_rate",
-           "len_item_category", "len_item_property", "len_predict_category_property",
-           "category_1", "category_2", "property_0", "property_1", "property_2",
-           "predict_category_0", "user_star_level_")
+           *LIST_FEATURES, "user_star_level_")
 
 FEATURE_COLUMNS = KEPT_RAW + DERIVED
 
@@ -166,12 +184,15 @@ def build_features(rows: DataFrame, maps: StatMaps, cfg: LogConfig = PRESET,
     role_days = sorted({*cfg.train_days, *cfg.validation_days, *cfg.test_days})
     timed = with_time_parts(rows.filter(in_days(role_days, cfg)), cfg).withColumn(
         "role", role_of_day(cfg))
-    timed = timed.filter(F.col("role").isNotNull())
     # Every count below aggregates these rows and joins back to them: write
-    # them once (time parts included) rather than recompute them for each.
+    # them once, with the long lists already reduced to their features.
+    timed = timed.filter(F.col("role").isNotNull()).select(
+        SPLIT, ROW_SEQ, "role", *KEPT_RAW, "time_", "day", "hour", "minute", "dow",
+        *MAP_KEYS, "user_star_level", *list_feature_columns())
     if cut:
         timed = cut_lineage(timed, "timed_rows")
-    counted = user_shop_burst(item_day_count(timed), cfg, with_user_count=True)
+    # Grouping the plain rows keeps the item join out of the group counts.
+    counted = user_shop_burst(item_day_count(timed), cfg, user_shop_groups(timed))
     joined = attach_stat_maps(attach_day_maps(counted, maps, cfg), maps)
     out = joined.select(
         SPLIT, ROW_SEQ, "role", *KEPT_RAW,
@@ -179,7 +200,7 @@ def build_features(rows: DataFrame, maps: StatMaps, cfg: LogConfig = PRESET,
         "item_count", "user_count", "user_shop_count", "user_shop_count_count", "effe_th",
         "hour_count", "collected_level_count", "item_price_rate", "shop_star_rate",
         "gender_trade_rate",
-        *list_feature_columns(),
+        *LIST_FEATURES,
         bucket_user_star("user_star_level", cfg.on_unknown).alias("user_star_level_"),
     )
     if drop_null_rates:

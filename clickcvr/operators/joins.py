@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clickcvr.session import cut_lineage
+
 # How many of the heaviest keys take the broadcast path.  The broadcast side
 # is at most this many rows, whatever the size of the log.
 HOT_KEYS = 1000
@@ -31,7 +33,8 @@ def null_safe_condition(left: DataFrame, right: DataFrame, keys: Sequence[str],
 
 
 def left_join_per_key(rows: DataFrame, per_key: DataFrame, keys: Sequence[str],
-                      weight: str, hot_keys: int = HOT_KEYS) -> DataFrame:
+                      weight: str, hot_keys: int = HOT_KEYS,
+                      salt_by: Sequence[str] | None = None) -> DataFrame:
     """Left-join ``per_key`` (one row per key) onto ``rows`` without a hot reducer.
 
     ``weight`` is a column of ``per_key`` that measures how many ``rows``
@@ -42,6 +45,10 @@ def left_join_per_key(rows: DataFrame, per_key: DataFrame, keys: Sequence[str],
     spread evenly over all reducers instead of landing on one.  NULL keys
     match each other.  Row count and columns of ``rows`` are kept; the value
     columns of ``per_key`` are added.
+
+    The salt hashes the columns ``salt_by`` that tell rows apart (default: all,
+    which makes the scan read every column).  ``per_key`` is read twice, so a
+    costly one should be a written table.
     """
     keys = list(keys)
     values = [c for c in per_key.columns if c not in keys]
@@ -53,7 +60,7 @@ def left_join_per_key(rows: DataFrame, per_key: DataFrame, keys: Sequence[str],
     )
     hot = F.broadcast(hot)
     tagged = rows.join(hot, null_safe_condition(rows, hot, keys, hot_names), "left")
-    salt = F.when(F.col("__hot"), F.xxhash64(*[F.col(c) for c in rows.columns])).otherwise(
+    salt = F.when(F.col("__hot"), F.xxhash64(*(salt_by or rows.columns))).otherwise(
         F.lit(0).cast("long"))
     tagged = tagged.drop(*hot_names).withColumn("__salt", salt)
     right = per_key.select(*[F.col(k).alias(f"__ck_{k}") for k in keys],
@@ -69,12 +76,13 @@ def left_join_per_key(rows: DataFrame, per_key: DataFrame, keys: Sequence[str],
 
 
 def attach_group_count(rows: DataFrame, keys: Sequence[str], name: str,
-                       hot_keys: int = HOT_KEYS) -> DataFrame:
+                       hot_keys: int = HOT_KEYS,
+                       salt_by: Sequence[str] | None = None) -> DataFrame:
     """Add ``name`` = number of rows sharing this row's ``keys``.
 
     The count is a partial + final aggregation (hot keys are combined map-side
     before the shuffle), joined back with hot-key splitting.  No window is
     used, since a window would put every row of a hot key into one task.
     """
-    counts = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
-    return left_join_per_key(rows, counts, keys, name, hot_keys)
+    counts = cut_lineage(rows.groupBy(*keys).agg(F.count(F.lit(1)).alias(name)), name)
+    return left_join_per_key(rows, counts, keys, name, hot_keys, salt_by)

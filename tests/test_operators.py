@@ -194,5 +194,5 @@ def test_user_count_from_groups_equals_direct(spark, scale, request):
     data_dir = request.getfixturevalue(scale)
     rows = read_all_splits(spark, data_dir).withColumn("day", day_index("context_timestamp"))
     direct = feat.user_shop_burst(feat.user_day_count(rows))
-    nested = feat.user_shop_burst(rows, with_user_count=True).select(*direct.columns)
+    nested = feat.user_shop_burst(rows, groups=feat.user_shop_groups(rows)).select(*direct.columns)
     assert direct.exceptAll(nested).count() == 0 and nested.exceptAll(direct).count() == 0
