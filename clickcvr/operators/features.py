@@ -7,7 +7,7 @@ column expressions.  ``build_features`` composes them into one lazy plan.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickcvr.config import CLICK_COLUMNS, LABEL, PRESET, ROW_SEQ, SPLIT, LogConfig
@@ -90,6 +90,21 @@ def user_shop_burst(df: DataFrame, cfg: LogConfig = PRESET,
     )
 
 
+def seconds_since_previous(df: DataFrame, keys: list[str], name: str) -> DataFrame:
+    """Add ``name``: seconds since the latest strictly earlier click with the same ``keys``.
+
+    Clicks of one second count once, so the window over a key holds at most
+    one row per second of the log, and copies of a row change nothing.  The
+    result is joined back by key and second, which spreads even the heaviest
+    user.  NULL if a key or the time is NULL, or if there is no earlier click.
+    """
+    at = [*keys, "context_timestamp"]
+    seconds = df.select(*at).dropna().distinct()
+    before = F.lag("context_timestamp").over(Window.partitionBy(*keys).orderBy("context_timestamp"))
+    gaps = seconds.withColumn(name, F.col("context_timestamp") - before).dropna(subset=[name])
+    return df.join(gaps, at, "left").select(*df.columns, name)
+
+
 def map_day(cfg: LogConfig = PRESET, mode: str | None = None):
     """The fitted day a row's day-keyed lookup reads.
 

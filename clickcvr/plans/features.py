@@ -48,6 +48,28 @@ FROM (SELECT *, {DAY} AS day FROM {ALL_SPLITS})
 """
 
 
+def user_item_sequence_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seconds since the user's previous click on the same item and on the same shop."""
+    rows = read_all_splits(spark, data_dir).select(
+        "split", ROW_SEQ, "user_id", "item_id", "shop_id", "context_timestamp")
+    rows = feat.seconds_since_previous(rows, ["user_id", "item_id"], "seconds_since_item")
+    rows = feat.seconds_since_previous(rows, ["user_id", "shop_id"], "seconds_since_shop")
+    return rows.select("split", ROW_SEQ, "seconds_since_item", "seconds_since_shop")
+
+
+def _gap_sql(key: str) -> str:
+    return f"""CASE WHEN user_id IS NOT NULL AND {key} IS NOT NULL THEN context_timestamp
+         - max(context_timestamp) OVER (PARTITION BY user_id, {key} ORDER BY context_timestamp
+                                        RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) END"""
+
+
+USER_ITEM_SEQUENCE_FEATURES_SQL = f"""
+SELECT split, row_seq, {_gap_sql('item_id')} AS seconds_since_item,
+       {_gap_sql('shop_id')} AS seconds_since_shop
+FROM {ALL_SPLITS}
+"""
+
+
 def user_shop_burst(spark: SparkSession, data_dir: str) -> DataFrame:
     """Burst flags of (day, user, shop) click groups above the per-day threshold."""
     rows = _timed_all(spark, data_dir).select("split", ROW_SEQ, "day", "user_id", "shop_id")

@@ -23,6 +23,7 @@ CASES = [
     (features.user_day_count, features.USER_DAY_COUNT_SQL),
     (features.item_day_count, features.ITEM_DAY_COUNT_SQL),
     (features.user_shop_burst, features.USER_SHOP_BURST_SQL),
+    (features.user_item_sequence_features, features.USER_ITEM_SEQUENCE_FEATURES_SQL),
     (features.attach_day_maps, features.ATTACH_DAY_MAPS_SQL),
     (features.attach_previous_day_maps, features.ATTACH_PREVIOUS_DAY_MAPS_SQL),
     (features.attach_stat_maps, features.ATTACH_STAT_MAPS_SQL),

@@ -5,7 +5,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from clickcvr.config import PRESET
+from clickcvr.config import PRESET, LogConfig
 from clickcvr.functions.lists import list_feature_columns
 from clickcvr.functions.rates import clipped_log_loss, ratio
 from clickcvr.operators import features as feat
@@ -155,3 +155,23 @@ def test_describe_empty_and_single_value(spark):
     assert (a["count"], a["mean"], a["std"], a["min"], a["max"]) == (1, 1.0, None, 1.0, 1.0)
     assert (a["q25"], a["q50"], a["q75"]) == (1.0, 1.0, 1.0)
     assert rows["b"]["count"] == 0 and rows["b"]["std"] is None
+
+
+def test_seconds_since_previous_with_ties_copies_and_nulls(spark):
+    # Made-up clicks: two in one second, an exact copy, a NULL user and a NULL time.
+    rows = [(1, 7, 5, 100), (2, 7, 5, 130), (3, 7, 5, 130), (3, 7, 5, 130), (4, 7, 5, 131),
+            (5, 7, 6, 131), (6, None, 5, 140), (7, None, 5, 150), (8, 7, 5, None)]
+    df = spark.createDataFrame(rows, "row_seq long, user_id long, item_id long, "
+                                     "context_timestamp long")
+    got = feat.seconds_since_previous(df, ["user_id", "item_id"], "gap").collect()
+    assert sorted((r["row_seq"], r["gap"]) for r in got if r["gap"] is not None) == [
+        (2, 30), (3, 30), (3, 30), (4, 1)]
+    assert len(got) == len(rows)
+
+
+def test_previous_day_lookup_reads_latest_fitted_day(spark):
+    cfg = LogConfig(fit_on="clean_train", day_map="previous")
+    days = spark.createDataFrame([(d,) for d in range(1, 10)], "day int")
+    got = {r["day"]: r["m"] for r in days.withColumn("m", feat.map_day(cfg)).collect()}
+    assert [got[d] for d in range(2, 10)] == [1, 2, 3, 4, 5, 6, 6, 6]
+    assert got[1] == 0
