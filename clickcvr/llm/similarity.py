@@ -202,10 +202,17 @@ def similar_groups(docs: DataFrame, n: int = 5, threshold: float = 0.8,
 
 
 def keep_one_each(docs: DataFrame) -> DataFrame:
-    """The documents without those that belong to the group of a smaller id.
+    """One document of each group, and all documents that belong to none.
 
-    Their list grows with the corpus, so it is joined by sorting at every size.
+    A document is known by its id and text together, as different texts may
+    share an id or have none; a repeated row counts once.  The document with
+    the smallest hash of the two stays, so reruns agree.  The list of dropped
+    documents grows with the corpus, so it is joined by sorting at every size.
     """
-    surplus = cut_lineage(similar_groups(docs).filter("class_id != doc_id").select("doc_id"),
-                          "surplus")
-    return docs.join(surplus.hint("merge"), "doc_id", "left_anti").select(*docs.columns)
+    key = F.xxhash64("doc_id", "text")
+    groups = similar_groups(docs.select(key.alias("doc_id"), "text"))
+    surplus = cut_lineage(groups.filter("class_id != doc_id").select(
+        F.col("doc_id").alias("__key")), "surplus")
+    # Rows already lie by key after the join, so dropping repeats moves none.
+    return (docs.withColumn("__key", key).join(surplus.hint("merge"), "__key", "left_anti")
+            .dropDuplicates(["__key"]).select(*docs.columns))

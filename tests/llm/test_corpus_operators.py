@@ -203,6 +203,21 @@ def test_similar_groups_equal_brute_force(docs, texts):
     assert got == {i: (root[i], len(links[i])) for i in texts}
 
 
+def test_one_document_of_each_group_stays(spark):
+    # Made-up texts: two near copies, an unrelated text under the id of one, and repeated rows.
+    first = " ".join(f"w{i}" for i in range(80))
+    near, other = first + " end", " ".join(f"x{i}" for i in range(80))
+    rows = [(1, first), (2, near), (2, other), (2, other), (None, near), (3, first), (4, None),
+            (4, None), (5, "")]
+    rows = [(i, t, "en", "s", len(t or ""), "mine") for i, t in rows]
+    kept = similarity.keep_one_each(spark.createDataFrame(rows, SCHEMA))
+    assert kept.columns == [c.split()[0] for c in SCHEMA.split(", ")]
+    got = [(r.doc_id, r.text) for r in kept.collect()]
+    assert sum(t in (first, near) for _, t in got) == 1
+    assert got.count((2, other)) == got.count((4, None)) == got.count((5, "")) == 1
+    assert len(got) == 4
+
+
 def test_mix_meets_targets(docs, texts):
     rows = mixing.mix_report(docs.drop("row_id")).collect()
     assert len(rows) == len(texts)
