@@ -28,26 +28,34 @@ COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 @dataclass(frozen=True)
 class Measure:
-    """One measure with the room left around its usual range.
+    """One measure, ``count`` over ``size``, with the room left around its usual range.
 
-    The range runs from the lower to the upper quartile of a group.  It is
-    widened on either side by ``spreads`` times the distance between the two,
-    and by ``slack`` at least, so that a group whose documents are all alike
-    doesn't reject one that hardly differs.  Quartiles stay put while up to a
-    quarter of a group is junk.
+    The usual range of a group leaves out the share ``tail`` of its documents
+    at either end, so it stays put while no more than that is junk.  It is
+    widened on either side by ``spreads`` times its width.  A count of a few is
+    chance, and weighs more in a short document: ``noise`` is how far the count
+    itself may lie beyond the range.
     """
 
     name: str
-    value: str
-    slack: float
+    count: str
+    size: str
+    noise: int
+    tail: float = 0.25
     spreads: float = 3.0
 
+    @property
+    def value(self) -> str:
+        return f"{self.count} / nullif({self.size}, 0)"
 
+
+# Most documents repeat no phrase, so the quartiles of that share are 0 and tell nothing about the
+# others; its noise is a sentence of twenty words that occurs twice.
 MEASURES = (
-    Measure("symbol_share", "n_symbols / nullif(word_chars, 0)", 0.2),
-    Measure("word_length", "word_chars / nullif(n_words, 0)", 4.0),
-    Measure("dup_line_share", "n_dup_lines / nullif(n_lines, 0)", 0.5),
-    Measure("repeat_share", "n_repeat_words / nullif(n_words, 0)", 0.4),
+    Measure("symbol_share", "n_symbols", "word_chars", 5),
+    Measure("word_length", "word_chars", "n_words", 20),
+    Measure("dup_line_share", "n_dup_lines", "n_lines", 3),
+    Measure("repeat_share", "n_repeat_words", "n_words", 40, tail=0.1),
 )
 
 
@@ -93,7 +101,7 @@ def measured(docs: DataFrame) -> DataFrame:
 
 
 def fit_limits(rows: DataFrame, min_docs: int = 200, sketch_size: int = 400) -> DataFrame:
-    """Lowest and highest accepted value of every measure per ``lang`` and ``source``.
+    """Lowest and highest value of every measure, without noise, per ``lang`` and ``source``.
 
     ``rows`` are measured documents; those that fail the basic rules don't
     shape the limits.  The result has one row per group, and is written and
@@ -118,8 +126,9 @@ def fit_limits(rows: DataFrame, min_docs: int = 200, sketch_size: int = 400) ->
     for m in MEASURES:
         sketch = (F.when(F.col("docs") >= min_docs, F.col(m.name))
                   .otherwise(F.col(f"{m.name}_lang")))
-        low, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75))
-        room = F.greatest(m.spreads * (high - low), F.lit(m.slack))
+        low, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q))
+                     for q in (m.tail, 1 - m.tail))
+        room = m.spreads * (high - low)
         limits += [(low - room).alias(f"{m.name}_min"), (high + room).alias(f"{m.name}_max")]
     return cut_lineage(groups.select("lang", "source", *limits), "quality_limits")
 
@@ -129,9 +138,9 @@ def judged(rows: DataFrame, limits: DataFrame) -> DataFrame:
     limits = limits.withColumnsRenamed({"lang": "__l", "source": "__s"})
     inside = F.lit(True)
     for m in MEASURES:
-        value = F.expr(m.value)
-        inside &= F.coalesce(value.between(F.col(f"{m.name}_min"), F.col(f"{m.name}_max")),
-                             F.lit(True))
+        value, noise = F.expr(m.value), F.expr(f"{m.noise} / nullif({m.size}, 0)")
+        inside &= F.coalesce(value.between(F.col(f"{m.name}_min") - noise,
+                                           F.col(f"{m.name}_max") + noise), F.lit(True))
     added = [c for c in limits.columns]
     return rows.join(limits, F.col("lang").eqNullSafe(F.col("__l"))
                      & F.col("source").eqNullSafe(F.col("__s")), "left").withColumn(
