@@ -1,9 +1,8 @@
 """Search for secrets in texts: known forms, and strings that look random.
 
 Three patterns find credentials by their form: assignments to names such as
-``password``, access keys, and long hexadecimal strings.  Other long strings
-with a digit are candidates.  Each gets the alphabet it seems to be encoded
-in, and a battery of tests: a chi-squared test of the alphabet's uniformity
+``password``, access keys, and long hexadecimal strings.  All other long strings
+are candidates.  Each gets the alphabet it seems to be encoded in, and a battery of tests: a chi-squared test of the alphabet's uniformity
 asks whether the characters repeat as in ordinary strings, and a runs test and
 a serial-correlation test whether their order has a pattern.  As short strings
 prove little, the false discovery rate is held separately for each band of
@@ -27,8 +26,8 @@ ASSIGN = (r"(?i:(password|passwd|secret|token|api_?key))[\"']?\x20*[:=]\x20*[\"'
 ACCESS = r"AKIA[A-Z0-9]{16,}"
 HEX = r"[0-9a-f]{24,}"
 KINDS = (("assign", ASSIGN), ("access", ACCESS), ("hex", HEX))
-# A long string over the characters of common encodings, with a digit in it.
-CANDIDATE = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])[A-Za-z0-9+/_=-]{20,}"
+# A long string over the characters of common encodings.
+CANDIDATE = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}"
 RANDOM = "random"
 MASK = "[secret]"
 
