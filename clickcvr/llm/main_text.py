@@ -32,6 +32,8 @@ _WORD = re.compile(r"[a-z]+")
 # Elements whose content is no text of the page.
 SILENT = {"head", "script", "style", "noscript", "template", "svg", "iframe", "object", "canvas",
           "select", "textarea", "button", "title"}
+# Those among them in which tags are plain text, so that only their own end tag ends them.
+RAW = {"script", "style", "textarea", "title"}
 # Elements that stay inside a block of text.
 INLINE = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn",
           "em", "font", "i", "img", "ins", "kbd", "label", "mark", "q", "s", "samp", "small",
@@ -75,6 +77,34 @@ class Box:
         return (FOR if self.inside else 0.0) - self.against
 
 
+def _end_of(tag: str, page: str, at: int) -> int | None:
+    """Position after the next end tag of ``tag``."""
+    close = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(page, at)
+    return close.end() if close else None
+
+
+def silent_ends(page: str) -> dict[int, int]:
+    """Where silent elements end, by the position after their start tags.
+
+    An end tag belongs to the last open element of its name, so elements that
+    are never closed have no entry.  A self-closed ``svg`` ends at once.
+    """
+    ends, opened, at = {}, {}, 0
+    while m := _TAG.search(page, at):
+        at, tag = m.end(), (m[2] or "").lower()
+        if tag in RAW and not m[1]:
+            at = _end_of(tag, page, at) or len(page)
+        elif tag in SILENT:
+            if m[1]:
+                if opened.get(tag):
+                    ends[opened[tag].pop()] = at
+            elif tag == "svg" and m[3].endswith("/"):
+                ends[at] = at
+            else:
+                opened.setdefault(tag, []).append(at)
+    return ends
+
+
 def blocks_of(page: str) -> list[tuple[str, float, int]]:
     """Text, score and container number of every block, in page order."""
     root = Box("", "", None)
@@ -93,6 +123,7 @@ def blocks_of(page: str) -> list[tuple[str, float, int]]:
         linked = 0
 
     at, end = 0, len(page)
+    ends = None
     keep = []  # closed containers stay alive, so that their ids stay unique
     while at < end:
         m = _TAG.search(page, at)
@@ -110,8 +141,13 @@ def blocks_of(page: str) -> list[tuple[str, float, int]]:
         tag, closing = tag.lower(), m[1]
         if tag in SILENT:
             if not closing:
-                close = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(page, at)
-                at = close.end() if close else (at if tag == "head" else end)
+                if tag in RAW:
+                    at = _end_of(tag, page, at) or end
+                elif tag == "head":
+                    at = _end_of(tag, page, at) or at
+                else:
+                    ends = silent_ends(page) if ends is None else ends
+                    at = ends.get(at, at)
         elif tag in INLINE:
             if tag == "a":
                 in_link = not closing
