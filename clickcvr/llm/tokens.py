@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import base64
 import functools
+import json
 import os
 import re
 
+import numpy as np
 import tiktoken
 from tokenizers import AddedToken, Tokenizer, processors
 
@@ -27,11 +29,15 @@ class WordEncoder:
     The split pattern always starts a new piece at a space that follows a
     visible character.  So texts are cut there and the ids of each part are
     kept and reused, which saves most of the work on natural text.  Texts with
-    longer white space are encoded in one go.
+    longer white space are encoded in one go.  Those that hold an added token,
+    such as ``<|endoftext|>``, go to the full tokenizer, which gives it one id.
     """
 
-    def __init__(self, path: str, max_parts: int = 200_000):
-        with open(path, "rb") as f:
+    def __init__(self, folder: str, max_parts: int = 200_000):
+        self._full = os.path.join(folder, "byte_bpe_50k.json")
+        with open(self._full, encoding="utf-8") as f:
+            self._added = [t["content"] for t in json.load(f)["added_tokens"]]
+        with open(os.path.join(folder, "byte_bpe_50k.tiktoken"), "rb") as f:
             ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, f)}
         self._encoding = tiktoken.Encoding("words", pat_str=PATTERN, mergeable_ranks=ranks,
                                            special_tokens={})
@@ -41,7 +47,14 @@ class WordEncoder:
     def _ids(self, text: str) -> bytes:
         return self._encoding.encode_to_numpy(text, disallowed_special=()).astype("<u4").tobytes()
 
+    @functools.cached_property
+    def _tokenizer(self) -> Tokenizer:
+        return Tokenizer.from_file(self._full)
+
     def encode(self, text: str) -> bytes:
+        if any(token in text for token in self._added):
+            ids = self._tokenizer.encode(text, add_special_tokens=False).ids
+            return np.array(ids, dtype="<u4").tobytes()
         if _LOOSE_SPACE.search(text):
             return self._ids(text)
         first, *rest = text.split(" ")
@@ -59,7 +72,7 @@ class WordEncoder:
 
 @functools.lru_cache(maxsize=2)
 def word_encoder(folder: str) -> WordEncoder:
-    return WordEncoder(os.path.join(folder, "byte_bpe_50k.tiktoken"))
+    return WordEncoder(folder)
 
 
 @functools.lru_cache(maxsize=2)

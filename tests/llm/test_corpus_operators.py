@@ -139,7 +139,6 @@ def test_repeats_equal_brute_force(docs, texts, monkeypatch):
 def test_packing_places_every_token_once(docs, texts):
     from tokenizers import Tokenizer
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     limits = packing.Limits(tokens=256, segments=3, loss_tokens=200)
     rows = packing.pack(docs, limits).toPandas()
     for doc_id, part in rows.sort_values("start").groupby("doc_id"):
