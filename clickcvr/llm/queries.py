@@ -8,8 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickcvr.llm import (main_text, mixing, packing, quality, repeats, secrets, sharding,
-                          similarity, vector_search)
+from clickcvr.llm import (collocations, hash_forest, main_text, mixing, packing, quality, repeats,
+                          secrets, sharding, similarity, vector_search)
 from clickcvr.sources.tables import read_table
 
 
@@ -57,3 +57,14 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def secret_scans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts and positions of the secrets in every document."""
     return secrets.secret_report(read_table(spark, data_dir, "documents"))
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 strongest phrases of two or three words in each language."""
+    return collocations.collocations(read_table(spark, data_dir, "documents"))
+
+
+def approximate_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Twenty near vectors of every twentieth one, found by hash prefixes."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return hash_forest.nearest(vectors, vectors.filter("vec_id % 20 = 0"))
