@@ -42,7 +42,7 @@ COUNTED = "lang string, phrase string, n long"
 # Lower case for A-Z, a line feed for whatever ends a piece, a space for a tab.
 _PLAIN = bytes.maketrans((string.ascii_uppercase + ".,;:!?\x0b\x0c\r\t").encode(),
                          (string.ascii_lowercase + "\n" * 9 + " ").encode())
-_BLANKS = re.compile(b" +")
+_BLANKS = re.compile(b"  +")
 _BYTE_VALUES = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64)
 _BASE = 0xD1342543DE82EF95
 _INVERSE = pow(_BASE, -1, 1 << 64)
@@ -66,8 +66,8 @@ class Runs(NamedTuple):
 
 
 def segments(texts: list[str]) -> Iterator[bytes]:
-    """The texts as plain bytes, cut between pieces."""
-    whole = "\n".join(texts).encode("utf-8", "surrogatepass").translate(_PLAIN)
+    """The texts as plain bytes with single spaces, cut between pieces."""
+    whole = _BLANKS.sub(b" ", "\n".join(texts).encode("utf-8", "surrogatepass").translate(_PLAIN))
     at = 0
     while at < len(whole):
         end = at + SEGMENT_BYTES
@@ -169,7 +169,8 @@ def phrase_counts(docs: DataFrame, least: int) -> DataFrame:
 
     def count(rows: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
         found, out = read(rows), []
-        keys = np.unique(together(found))
+        # By sorting, which is much faster here than the hash table used without counts.
+        keys, _ = np.unique(together(found), return_counts=True)
         yes, cuts = np.zeros(len(keys), bool), range_cuts(keys, ranges)
         for r, bits in answers[["range", "bits"]].itertuples(index=False):
             yes[cuts[r]:cuts[r + 1]] = np.unpackbits(np.frombuffer(bits, np.uint8),
@@ -179,7 +180,7 @@ def phrase_counts(docs: DataFrame, least: int) -> DataFrame:
             hits = np.flatnonzero(among(hashes, kept))
             _, first, n = np.unique(hashes[hits], return_index=True, return_counts=True)
             at = hits[first]
-            phrases = [_BLANKS.sub(b" ", text[a:b]).decode("utf-8", "surrogatepass")
+            phrases = [text[a:b].decode("utf-8", "surrogatepass")
                        for a, b in zip(starts[at].tolist(), ends[at].tolist())]
             out.append(pd.DataFrame({"lang": lang, "phrase": ["", *phrases],
                                      "n": [n_words, *n.tolist()]}))
