@@ -5,12 +5,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickcvr.functions.missing import is_missing
 from clickcvr.operators.matrix import unpivot_as_strings
 from clickcvr.operators.ranking import exact_quantiles, with_global_index
+from clickcvr.session import cut_lineage
 
 
 def rank_rows(df: DataFrame, order, name: str = "rank", dtype: str = "int") -> DataFrame:
@@ -222,3 +223,38 @@ def dependency_violations(df: DataFrame, key: str, dependent: str) -> DataFrame:
     agg = df.groupBy(key).agg(F.count_distinct(dependent).alias("distinct_values"),
                               F.count(F.lit(1)).alias("rows"))
     return agg.filter(F.col("distinct_values") > 1)
+
+
+def value_distances(df: DataFrame, columns: Sequence[str], by: str, groups: Sequence[int],
+                    base: int) -> DataFrame:
+    """How far the values of each group lie from those of the group ``base``, per column.
+
+    ``distance`` is half the sum of the absolute differences between the
+    shares that the values have of either group's rows: 0 for the same
+    distribution, 1 for no common value.  ``unseen_share`` is the share of the
+    base rows whose value the group lacks.  ``columns`` hold whole numbers;
+    NULL is a value like any other.  Groups without rows are left out, and
+    both measures are NULL if the base has none.
+
+    One scan counts the values of all groups side by side, combined before the
+    shuffle.  Returns ``by, column_name, distance, unseen_share``.
+    """
+    names = {base: "n_base"} | {g: f"n_{i}" for i, g in enumerate(groups)}
+    long = df.select(by, *[F.col(c).cast("long").alias(c) for c in columns]).unpivot(
+        [by], list(columns), "column_name", "value")
+    counts = cut_lineage(long.groupBy("column_name", "value").agg(
+        *[F.count_if(F.col(by) == g).alias(n) for g, n in names.items()]), "value_counts")
+    totals = counts.groupBy("column_name").agg(
+        *[F.sum(n).alias(f"all_{n}") for n in names.values()])
+
+    def share(n: str) -> Column:
+        return F.try_divide(F.col(n).cast("double"), F.col(f"all_{n}"))
+
+    measures = [F.struct(
+        F.lit(g).alias(by), F.max(f"all_{names[g]}").alias("rows"),
+        (F.sum(F.abs(share(names[g]) - share("n_base"))) / 2).alias("distance"),
+        F.sum(F.when(F.col(names[g]) == 0, share("n_base")).otherwise(
+            share("n_base") * 0)).alias("unseen_share")) for g in groups]
+    return (counts.join(totals, "column_name").groupBy("column_name")
+            .agg(F.array(*measures).alias("m")).select("column_name", F.explode("m").alias("m"))
+            .filter("m.rows > 0").select(f"m.{by}", "column_name", "m.distance", "m.unseen_share"))

@@ -80,12 +80,12 @@ def level_count_by_day(df: DataFrame, cfg: LogConfig = PRESET,
 MAP_NAMES = ("hour_odds", "collected_count", "gender_rate", "price_rate", "shop_star_rate")
 
 
-def stat_maps_long(df: DataFrame, cfg: LogConfig = PRESET, label: str = LABEL) -> DataFrame:
-    """All five statistic maps from one scan, in long form ``(map, day, key, value)``.
+def stat_map_counts(df: DataFrame, cfg: LogConfig = PRESET, label: str = LABEL) -> DataFrame:
+    """The counts behind all five statistic maps from one scan: ``map, day, key, n1, n0, rows``.
 
     One aggregation over grouping sets shares the scan and the shuffle.  The
     day-keyed maps keep labelled days only; rows of other days still count in
-    the three global rates.
+    the three global rates.  Counts of separate rows can be added up.
     """
     timed = with_day_hour(df, cfg)
     sets = [
@@ -120,20 +120,30 @@ def stat_maps_long(df: DataFrame, cfg: LogConfig = PRESET, label: str = LABEL) -
     )
     key = F.coalesce("hour", "item_collected_level", "user_gender_id",
                      "item_price_level", "shop_star_level").cast("int")
-    value = (
-        F.when(name == "hour_odds", ratio("n1", "n0", "odds", "null"))
-        .when(name == "collected_count", F.col("rows").cast("double"))
-        .when(name == "gender_rate", ratio("n1", "n0", "rate", "null"))
-        .otherwise(ratio("n1", "n0", "rate", "zero"))
-    )
     return (
         agg.select(name.alias("map"),
                    F.when(name.isin("hour_odds", "collected_count"), F.col("day"))
-                   .cast("int").alias("day"), key.alias("key"), value.alias("value"))
+                   .cast("int").alias("day"), key.alias("key"), "n1", "n0", "rows")
         .filter(F.col("map").isNotNull())
     )
 
 
+def stat_map_values(counts: DataFrame) -> DataFrame:
+    """Add ``value``, what a map says of a key, to its counts."""
+    name = F.col("map")
+    return counts.withColumn("value", (
+        F.when(name == "hour_odds", ratio("n1", "n0", "odds", "null"))
+        .when(name == "collected_count", F.col("rows").cast("double"))
+        .when(name == "gender_rate", ratio("n1", "n0", "rate", "null"))
+        .otherwise(ratio("n1", "n0", "rate", "zero"))
+    ))
+
+
+def stat_maps_long(df: DataFrame, cfg: LogConfig = PRESET, label: str = LABEL) -> DataFrame:
+    """All five statistic maps in long form ``(map, day, key, value)``."""
+    return stat_map_values(stat_map_counts(df, cfg, label)).select("map", "day", "key", "value")
+
+
 @dataclass
 class StatMaps:
     """The five fitted maps as small DataFrames (each read from a written table)."""
