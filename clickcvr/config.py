@@ -132,17 +132,20 @@ class TreeSettings:
 
     learning_rate: float = 0.01
     max_trees: int = 20000
-    # Spark ML limits trees by depth alone: depth 5 means at most 32 leaves.
-    depth: int = 5
+    depth: int = 8
+    max_leaves: int = 35
+    # Shares of the columns and rows drawn for each tree.
     column_fraction: float = 0.8
     row_fraction: float = 0.9
     seed: int = 0
     patience: int = 150
-    # Histogram bins per feature in the tree learner, and the fewest rows a leaf may hold.
-    max_bins: int = 32
+    # Histogram bins per feature (256 at most), and the fewest rows a leaf may hold.
+    max_bins: int = 64
     min_leaf_rows: int = 20
-    # Trees that are fitted to the same gradients, in the same passes over the rows.
-    trees_per_round: int = 10
+    # Trees are grown on about this many rows at most; a larger log is sampled.
+    fit_rows: int = 1_000_000
+    # Trees grown between two looks at the validation loss.
+    trees_per_task: int = 50
 
 
 @dataclass(frozen=True)
