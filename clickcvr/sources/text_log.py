@@ -60,28 +60,24 @@ def strip_cr(line: Column) -> Column:
 
 
 def headers_of(lines: DataFrame) -> DataFrame:
-    """One row per file: its header text, its field count and each column's position."""
+    """One row per file: its header text, its field count and the columns' positions (0: absent)."""
     head = lines.filter(F.col("line_no") == 1).select(
         "file_name", strip_cr(F.col("line")).alias("__header"))
     names = F.split(F.col("__header"), " ", -1)
     return head.select(
         "file_name", "__header", F.size(names).alias("__n_header"),
-        *[F.array_position(names, F.lit(c)).cast("int").alias(f"__pos_{c}")
-          for c in TYPED_COLUMNS])
+        F.transform(F.array(*map(F.lit, TYPED_COLUMNS)),
+                    lambda c: F.array_position(names, c).cast("int")).alias("__positions"))
 
 
-def _typed_value(raw: Column, dtype: DataType) -> tuple[Column, Column]:
-    """(value, ok) for one raw field of the given type; a NULL field is absent."""
+def _typed_value(raw: Column, dtype: DataType) -> Column:
+    """One raw field as a value of its type; NULL if it is absent or malformed."""
     if isinstance(dtype, StringType):
-        return F.when(raw != "", raw), F.lit(True)
-    if isinstance(dtype, (IntegerType, LongType)):
-        name = "int" if isinstance(dtype, IntegerType) else "bigint"
-        value = F.when(raw.rlike(INTEGER_PATTERN), raw.try_cast(name))
-        ok = raw.isNull() | value.isNotNull()
-        return value, ok
-    value = F.when(raw.rlike(DECIMAL_PATTERN), raw.try_cast("double"))
-    finite = value.isNotNull() & ~F.isnan(value) & (F.abs(value) != F.lit(float("inf")))
-    return value, raw.isNull() | finite
+        return F.nullif(raw, F.lit(""))
+    if isinstance(dtype, DoubleType):
+        value = F.when(raw.rlike(DECIMAL_PATTERN), raw.try_cast("double"))
+        return F.when(F.abs(value) < F.lit(float("inf")), value)
+    return F.when(raw.rlike(INTEGER_PATTERN), raw.try_cast(dtype))
 
 
 def check_lines(lines: DataFrame, hot_keys: int = 1000) -> DataFrame:
@@ -95,27 +91,28 @@ def check_lines(lines: DataFrame, hot_keys: int = 1000) -> DataFrame:
     joined = joined.withColumn("__text", text)
     skip = (F.trim(F.col("__text")) == "") | (F.col("__text") == F.col("__header"))
     body = joined.filter(~F.coalesce(skip, F.lit(False)))
-    fields = F.split(F.col("__text"), " ", -1)
-    body = body.withColumn("__fields", fields)
-
-    values, problems = {}, []
-    for c in TYPED_COLUMNS:
-        pos = F.col(f"__pos_{c}")
-        raw = F.when(pos > 0, F.get(F.col("__fields"), pos - 1))
-        value, ok = _typed_value(raw, CLICK_TYPES[c])
-        values[c] = value.cast(CLICK_TYPES[c]).alias(c)
-        problems.append(F.when(~ok, F.lit(c)))
-    bad_fields = F.concat_ws(",", *problems)
+    # Fields in the order of the typed columns.  Every step below reads columns of the one
+    # before, which keeps the generated code small enough to compile.
+    fields = body.withColumn("__fields", F.split("__text", " ", -1)).withColumn(
+        "__raw", F.transform("__positions", lambda p: F.when(p > 0, F.get("__fields", p - 1))))
+    typed = fields.select(
+        "file_name", "line_no", "line", "__header", "__n_header", "__raw",
+        F.size("__fields").alias("__n"),
+        *[_typed_value(F.get("__raw", F.lit(i)), CLICK_TYPES[c]).alias(c)
+          for i, c in enumerate(TYPED_COLUMNS)])
+    checked = [(i, c) for i, c in enumerate(TYPED_COLUMNS)
+               if not isinstance(CLICK_TYPES[c], StringType)]
+    bad_fields = F.array_join(F.array(*[
+        F.when(F.col(c).isNull() & F.get("__raw", F.lit(i)).isNotNull(), F.lit(c))
+        for i, c in checked]), ",")
     reason = (F.when(F.col("__header").isNull(), F.lit("no header"))
               .when(F.col("line").isNull(), F.lit("empty line"))
-              .when(F.size("__fields") != F.col("__n_header"),
-                    F.concat(F.lit("field count "), F.size("__fields").cast("string"),
+              .when(F.col("__n") != F.col("__n_header"),
+                    F.concat(F.lit("field count "), F.col("__n").cast("string"),
                              F.lit(" != "), F.col("__n_header").cast("string")))
-              .when(bad_fields != "", F.concat(F.lit("malformed: "), bad_fields)))
-    checked = body.withColumn("__reason", reason)
-    return checked.select("file_name", "line_no", "line", "__reason",
-                          split_of_file(F.col("file_name")).alias("split"),
-                          *values.values())
+              .otherwise(F.concat(F.lit("malformed: "), F.nullif(bad_fields, F.lit("")))))
+    return typed.select("file_name", "line_no", "line", reason.alias("__reason"),
+                        split_of_file(F.col("file_name")).alias("split"), *TYPED_COLUMNS)
 
 
 def split_checked(checked: DataFrame) -> tuple[DataFrame, DataFrame]:
