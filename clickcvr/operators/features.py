@@ -44,11 +44,12 @@ def burst_threshold(cfg: LogConfig = PRESET):
     return (expr.otherwise(base) if expr is not None else base).cast("int")
 
 
-def user_shop_groups(df: DataFrame) -> DataFrame:
+def user_shop_groups(df: DataFrame, user_counts: bool = True) -> DataFrame:
     """One row per (day, user, shop), as a written table.
 
     ``__c`` = rows of the group; ``__cc`` = ln(rows of that day whose own
-    ``__c`` is the same); ``user_count`` = rows of the user that day.
+    ``__c`` is the same); ``user_count`` = rows of the user that day, if
+    ``user_counts`` are wanted.
 
     The (day, c) table is computed from the group table, not by a window on
     (day, c): most rows share a small ``c``, so such a window would be one
@@ -58,13 +59,13 @@ def user_shop_groups(df: DataFrame) -> DataFrame:
     groups = cut_lineage(df.groupBy(*keys).agg(F.count(F.lit(1)).alias("__c")), "groups")
     per_size = cut_lineage(groups.groupBy("day", "__c").agg(
         F.sum("__c").alias("__rows_with_c")), "group_sizes")
-    per_user = cut_lineage(groups.groupBy("day", "user_id").agg(
-        F.sum("__c").alias("user_count")), "user_days")
-    sized = left_join_per_key(groups, per_size, ["day", "__c"], "__rows_with_c")
-    sized = left_join_per_key(sized, per_user, ["day", "user_id"], "user_count")
-    return cut_lineage(sized.select(
-        *keys, "__c", F.ln(F.col("__rows_with_c").cast("double")).alias("__cc"), "user_count"),
-        "user_shop_groups")
+    sized = left_join_per_key(groups, per_size, ["day", "__c"], "__rows_with_c").select(
+        *keys, "__c", F.ln(F.col("__rows_with_c").cast("double")).alias("__cc"))
+    if user_counts:
+        per_user = cut_lineage(groups.groupBy("day", "user_id").agg(
+            F.sum("__c").alias("user_count")), "user_days")
+        sized = left_join_per_key(sized, per_user, ["day", "user_id"], "user_count")
+    return cut_lineage(sized, "user_shop_groups")
 
 
 def user_shop_burst(df: DataFrame, cfg: LogConfig = PRESET,
@@ -77,7 +78,7 @@ def user_shop_burst(df: DataFrame, cfg: LogConfig = PRESET,
     ``user_shop_groups`` are given, their ``user_count`` is added as well.
     """
     if groups is None:
-        groups = user_shop_groups(df).drop("user_count")
+        groups = user_shop_groups(df, user_counts=False)
     rows = left_join_per_key(df, groups, ["day", "user_id", "shop_id"], "__c",
                              salt_by=_row_key(df))
     above = F.col("__c") > F.col("effe_th")
