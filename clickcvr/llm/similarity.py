@@ -10,7 +10,8 @@ number of links: a group of thousands stays thousands of rows.
 
 NULL texts are empty; texts without words are only linked to nothing, and a
 text shorter than an n-gram is one n-gram itself.  Repeated rows are members
-of one class.
+of one class.  Inside, a document is known by a hash of its id and text, so
+different texts may share an id or have none.
 """
 
 from __future__ import annotations
@@ -134,27 +135,31 @@ def similar_groups(docs: DataFrame, n: int = 5, threshold: float = 0.8,
     the other documents with exactly this text.
     """
     bands, rows = banding(threshold, recall)
-    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    text = F.coalesce("text", F.lit(""))
+    texts = docs.select(F.xxhash64("doc_id", text).alias("key"), text.alias("text"))
 
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             grams = [ngrams(t, n) for t in batch["text"]]
-            yield pd.DataFrame({
-                "doc_id": batch["doc_id"], "digest": batch["digest"],
-                "bands": [band_hashes(g, bands, rows) if len(g) else [] for g in grams]})
+            batch["bands"] = [band_hashes(g, bands, rows) if len(g) else [] for g in grams]
+            yield batch.drop(columns="text")
 
+    # Ids travel as text, as pandas would round whole numbers beside a NULL.
     signed = cut_lineage(
-        texts.withColumn("digest", F.md5(F.col("text").cast("binary"))).mapInPandas(
-            sign, "doc_id long, digest string, bands array<long>"), "signatures")
+        docs.select(F.xxhash64("doc_id", text).alias("key"),
+                    F.col("doc_id").cast("string").alias("doc_id"),
+                    F.md5(text).alias("digest"), text.alias("text"))
+        .mapInPandas(sign, "key long, doc_id string, digest string, bands array<long>")
+        .withColumn("doc_id", F.col("doc_id").cast(docs.schema["doc_id"].dataType)), "signatures")
     # A text without words has no bands; its copies have nothing in common.
     copies = signed.filter(F.size("bands") > 0).groupBy("digest").agg(
-        F.min("doc_id").alias("first_id"), F.count("*").alias("copies"))
-    firsts = cut_lineage(copies.select(F.col("first_id").alias("doc_id"), "digest"), "firsts")
-    banded = signed.join(firsts, ["doc_id", "digest"], "left_semi").dropDuplicates(
-        ["doc_id"]).select("doc_id", F.explode("bands").alias("band"))
-    heads = banded.groupBy("band").agg(F.min("doc_id").alias("head"), F.count("*").alias("n"))
+        F.min("key").alias("key"), F.min("doc_id").alias("first_id"), F.count("*").alias("copies"))
+    firsts = cut_lineage(copies.select("key", "digest"), "firsts")
+    banded = signed.join(firsts, ["key", "digest"], "left_semi").dropDuplicates(
+        ["key"]).select("key", F.explode("bands").alias("band"))
+    heads = banded.groupBy("band").agg(F.min("key").alias("head"), F.count("*").alias("n"))
     candidates = banded.join(heads.filter("n > 1").select("band", "head"), "band").select(
-        F.col("doc_id").alias("a"), F.col("head").alias("b"))
+        F.col("key").alias("a"), F.col("head").alias("b"))
     hung = components(candidates)
     members = cut_lineage(hung.unionByName(
         hung.select(F.col("root").alias("node"), "root").distinct()), "candidates")
@@ -162,39 +167,43 @@ def similar_groups(docs: DataFrame, n: int = 5, threshold: float = 0.8,
         F.ceil(F.count("*") / BLOCK_TEXTS).cast("int").alias("blocks"))
     block = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
     placed = members.join(sizes, "root").select(
-        F.col("node").alias("doc_id"), "root", "blocks", block.alias("block"))
+        F.col("node").alias("key"), "root", "blocks", block.alias("block"))
 
     def gather(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             batch["grams"] = [ngrams(t, n).tobytes() for t in batch["text"]]
             yield batch.drop(columns="text")
 
-    # Every pair of blocks of a component meets in one task.
+    # Every pair of blocks of a component meets in one task.  The candidates grow with the
+    # corpus, so they are joined by sorting at every size; rows then lie by key already.
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    sets = (texts.join(placed, "doc_id").mapInPandas(
-        gather, "doc_id long, root long, blocks int, block int, grams binary")
+    sets = (texts.join(placed.hint("merge"), "key").dropDuplicates(["key"])
+            .select("key", "root", "blocks", "block", "text").mapInPandas(
+        gather, "key long, root long, blocks int, block int, grams binary")
         .withColumn("other", other)
-        .select("doc_id", "grams", "root", F.least("block", "other").alias("i"),
+        .select("key", "grams", "root", F.least("block", "other").alias("i"),
                 F.greatest("block", "other").alias("j"),
                 (F.col("block") > F.col("other")).cast("int").alias("side")))
 
     def verify(group: pd.DataFrame) -> pd.DataFrame:
-        group = group.drop_duplicates("doc_id").sort_values("doc_id", ignore_index=True)
+        group = group.sort_values("key", ignore_index=True)
         if group["i"].iloc[0] != group["j"].iloc[0] and group["side"].nunique() < 2:
-            return pd.DataFrame({"doc_id": [], "links": [], "near": []}, dtype="int64")
+            return pd.DataFrame({"key": [], "links": [], "near": []}, dtype="int64")
         links, root = compare(group, threshold)
-        return pd.DataFrame({"doc_id": group["doc_id"], "links": links,
-                             "near": group["doc_id"].to_numpy()[root]})[links > 0]
+        return pd.DataFrame({"key": group["key"], "links": links,
+                             "near": group["key"].to_numpy()[root]})[links > 0]
 
     checked = cut_lineage(sets.groupBy("root", "i", "j").applyInPandas(
-        verify, "doc_id long, links long, near long"), "links_checked")
-    groups = components(checked.select(F.col("doc_id").alias("a"), F.col("near").alias("b")))
-    counts = checked.groupBy("doc_id").agg(F.sum("links").alias("n_links"))
-    classes = (copies.withColumnRenamed("first_id", "doc_id").join(counts, "doc_id", "left")
-               .join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-               .select("digest", F.coalesce("root", "doc_id").alias("class_id"),
-                       F.coalesce("n_links", F.lit(0)).alias("n_links"),
-                       (F.col("copies") - 1).alias("n_copies")))
+        verify, "key long, links long, near long"), "links_checked")
+    groups = components(checked.select(F.col("key").alias("a"), F.col("near").alias("b")))
+    counts = checked.groupBy("key").agg(F.sum("links").alias("n_links"))
+    classes = cut_lineage(
+        copies.join(counts, "key", "left").join(groups.withColumnRenamed("node", "key"), "key", "left")
+        .select("digest", "first_id", F.coalesce("root", "key").alias("root"), "n_links", "copies"),
+        "classes")
+    named = classes.groupBy("root").agg(F.min("first_id").alias("class_id"))
+    classes = classes.join(named, "root").select(
+        "digest", "class_id", "n_links", (F.col("copies") - 1).alias("n_copies"))
     return signed.select("doc_id", "digest").join(classes, "digest", "left").select(
         "doc_id", F.coalesce("class_id", "doc_id").alias("class_id"),
         F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
