@@ -9,7 +9,7 @@ separates content from boilerplate at the least total cost.
 
 A NULL or empty page has an empty text.  Unclosed elements, stray end tags and
 truncated pages are read as far as they go.  Repeated rows are repeated in the
-result.
+result, and a page without an id keeps its text.
 """
 
 from __future__ import annotations
@@ -26,8 +26,10 @@ from pyspark.sql import functions as F
 _TAG = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^>\"'])*)>"
                   r"|<[!?][^>]*>", re.S)
 _HINT = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
-_HIDDEN = re.compile(r"\bhidden\b|display\s*:\s*none", re.I)
-_WORD = re.compile(r"[a-z]+")
+_QUOTED = re.compile(r"""=\s*("[^"]*"|'[^']*'|[^\s>]+)""")
+_HIDDEN = re.compile(r"(?<![\w-])hidden(?![\w-])", re.I)
+_HIDING = re.compile(r"""\baria-hidden\s*=\s*["']?true\b|\bstyle\s*=[^>]*\bdisplay\s*:\s*none""", re.I)
+_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 # Elements whose content is no text of the page.
 SILENT = {"head", "script", "style", "noscript", "template", "svg", "iframe", "object", "canvas",
@@ -40,7 +42,7 @@ INLINE = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "cite", "code", "dat
           "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
 # Blocks that hold no other blocks: the next block ends them.
 LEAVES = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "br", "hr", "input", "pre", "dt", "dd"}
-BOILERPLATE_TAGS = {"nav", "footer", "aside", "form", "header", "menu", "dialog"}
+BOILERPLATE_TAGS = {"nav", "footer", "aside", "header", "menu", "dialog"}
 CONTENT_TAGS = {"article", "main"}
 BOILERPLATE_WORDS = {
     "ad", "ads", "advert", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment",
@@ -49,32 +51,52 @@ BOILERPLATE_WORDS = {
     "related", "replies", "reply", "search", "share", "sidebar", "signup", "social", "sponsor",
     "sponsored", "subscribe", "toolbar", "widget"}
 CONTENT_WORDS = {"article", "content", "entry", "main", "post", "story"}
+# A class that says how a page is laid out around such a part, like "has-sidebar" or "ad-free".
+LAYOUT_WORDS = {"free", "has", "hide", "is", "no", "not", "show", "with", "without"}
 
 AGAINST, FOR = 6.0, 3.0
 NEXT, SAME_PARENT = 0.3, 0.7
 
 
+def clues(attrs: str) -> set[str]:
+    """Words of the class, id and role names, without those of names that describe a layout."""
+    words = set()
+    for value in _HINT.findall(attrs):
+        for name in value.strip("\"'").split():
+            parts = {w.lower() for w in _WORD.findall(name)}
+            if not parts & LAYOUT_WORDS:
+                words |= parts
+    return words
+
+
+def is_hidden(attrs: str) -> bool:
+    """Whether an element is hidden by an attribute of its own, not by a word in some value."""
+    return bool(_HIDING.search(attrs) or _HIDDEN.search(_QUOTED.sub("", attrs)))
+
+
 class Box:
     """An open element: what its clues say about the text inside."""
 
-    __slots__ = ("tag", "against", "inside")
+    __slots__ = ("tag", "against", "inside", "form", "size")
 
     def __init__(self, tag: str, attrs: str, parent: Box | None):
-        words = set()
-        if attrs:
-            for value in _HINT.findall(attrs):
-                words.update(_WORD.findall(value.lower()))
+        words = clues(attrs) if attrs else set()
         content = tag in CONTENT_TAGS or bool(words & CONTENT_WORDS)
         self.tag = tag
+        self.size = 0
         self.inside = content or (parent is not None and parent.inside)
         # An article inside a wrapper that is named after its sidebar is still an article.
-        self.against = 0.0 if parent is None or tag in CONTENT_TAGS else parent.against
+        own = parent is None or tag in CONTENT_TAGS
+        self.against = 0.0 if own else parent.against
+        self.form = self if tag == "form" else None if own else parent.form
         bad = tag in BOILERPLATE_TAGS and not (tag == "header" and parent and parent.inside)
-        if bad or words & BOILERPLATE_WORDS or (attrs and _HIDDEN.search(attrs)):
+        if bad or words & BOILERPLATE_WORDS or (attrs and is_hidden(attrs)):
             self.against += AGAINST
 
-    def score(self) -> float:
-        return (FOR if self.inside else 0.0) - self.against
+    def score(self, page_size: int) -> float:
+        """A form around most of the page's text is a wrapper, and says nothing about it."""
+        against = self.against + (AGAINST if self.form and 2 * self.form.size <= page_size else 0)
+        return (FOR if self.inside else 0.0) - against
 
 
 def _end_of(tag: str, page: str, at: int) -> int | None:
@@ -115,10 +137,11 @@ def blocks_of(page: str) -> list[tuple[str, float, int]]:
         nonlocal linked
         text = " ".join(html.unescape("".join(parts)).split()) if parts else ""
         if text:
-            length = len(text)
-            score = ((leaf or stack[-1]).score() + min(2.0, length / 200)
-                     - 4.0 * min(1.0, linked / length))
-            out.append((text, score, id(stack[-1])))
+            length, box = len(text), leaf or stack[-1]
+            if box.form:
+                box.form.size += length
+            out.append((text, box, min(2.0, length / 200) - 4.0 * min(1.0, linked / length),
+                        id(stack[-1])))
         parts.clear()
         linked = 0
 
@@ -168,7 +191,8 @@ def blocks_of(page: str) -> list[tuple[str, float, int]]:
                     if keep[-1].tag == tag:
                         break
     flush()
-    return out
+    size = sum(len(text) for text, *_ in out)
+    return [(text, box.score(size) + own, parent) for text, box, own, parent in out]
 
 
 def min_cut(scores: list[float], edges: list[tuple[int, int, float]]) -> list[bool]:
@@ -249,5 +273,9 @@ def extract(pages: DataFrame) -> DataFrame:
             yield pd.DataFrame({"page_id": batch["page_id"], "url": batch["url"], "text": texts,
                                 "n_chars": [len(t) for t in texts]})
 
-    return pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html")).mapInPandas(
-        run, "page_id long, url string, text string, n_chars long")
+    # Ids travel as text, as pandas would round whole numbers beside a NULL.
+    return pages.select(
+        F.col("page_id").cast("string").alias("page_id"), "url",
+        F.coalesce("html", F.lit("")).alias("html")).mapInPandas(
+        run, "page_id string, url string, text string, n_chars long").withColumn(
+        "page_id", F.col("page_id").cast("long"))

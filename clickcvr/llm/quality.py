@@ -2,10 +2,10 @@
 
 Every document is measured (symbols, repeated lines, repeated phrases, word
 length).  Mergeable quantile sketches of the measures are built per language
-and source, and merged into one per language; a group with too few documents
-takes the limits of its language.  A document is rejected when one of its measures lies far outside the
-usual range of its own group, so a source of, say, code or tables is judged by
-what is normal there.  Only DataFrame functions are used.
+and source.  A document is rejected when one of its measures lies far outside
+the usual range of its own group, so a source of, say, code or tables is judged
+by what is normal there.  The fewer documents a group has, the less is known
+of its range and the wider are its limits.  Only DataFrame functions are used.
 
 Rows with NULL texts, languages or sources are measured like any other: a NULL
 text has no words and fails the basic rules, NULL groups form a group.
@@ -100,37 +100,32 @@ def measured(docs: DataFrame) -> DataFrame:
         "n_words < 50 OR 100 * n_repeat_words > 50 * n_words"))
 
 
-def fit_limits(rows: DataFrame, min_docs: int = 200, sketch_size: int = 400) -> DataFrame:
+def fit_limits(rows: DataFrame, sketch_size: int = 400, certainty: float = 2.0) -> DataFrame:
     """Lowest and highest value of every measure, without noise, per ``lang`` and ``source``.
 
     ``rows`` are measured documents; those that fail the basic rules don't
-    shape the limits.  The result has one row per group, and is written and
-    read back so that the planner knows its size.
+    shape the limits.  The ends of the usual range are uncertain by
+    ``certainty`` standard errors of their ranks, and the range is taken that
+    much wider, up to all documents of a small group.  The result has one row
+    per group, and is written and read back so that the planner knows its size.
     """
     good = rows.filter(~F.col("base_failed"))
-    sketches = good.groupBy("lang", "source").agg(
+    sketches = cut_lineage(good.groupBy("lang", "source").agg(
         F.count("*").alias("docs"),
         *[F.kll_sketch_agg_double(F.expr(m.value), F.lit(sketch_size)).alias(m.name)
-          for m in MEASURES])
-    sketches = cut_lineage(sketches, "quality_sketches")
-
-    by_lang = sketches.groupBy("lang").agg(
-        *[F.kll_merge_agg_double(m.name).alias(f"{m.name}_lang") for m in MEASURES])
-    groups = (rows.select("lang", "source").distinct()
-              .join(sketches.withColumnsRenamed({"lang": "__l", "source": "__s"}),
-                    F.col("lang").eqNullSafe(F.col("__l"))
-                    & F.col("source").eqNullSafe(F.col("__s")), "left").drop("__l", "__s")
-              .join(by_lang.withColumnRenamed("lang", "__l"),
-                    F.col("lang").eqNullSafe(F.col("__l")), "left").drop("__l"))
+          for m in MEASURES]), "quality_sketches")
+    percentiles = F.array(*[F.lit(p / 100) for p in range(101)])
+    sketches = sketches.select("lang", "source", "docs", *[
+        F.kll_sketch_get_quantile_double(m.name, percentiles).alias(f"{m.name}_percentiles")
+        for m in MEASURES])
     limits = []
     for m in MEASURES:
-        sketch = (F.when(F.col("docs") >= min_docs, F.col(m.name))
-                  .otherwise(F.col(f"{m.name}_lang")))
-        low, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q))
-                     for q in (m.tail, 1 - m.tail))
+        error = certainty * F.sqrt(m.tail * (1 - m.tail) / F.col("docs"))
+        percent = F.greatest(F.floor(100 * (F.lit(m.tail) - error)), F.lit(0)).cast("int")
+        low, high = (F.get(f"{m.name}_percentiles", p) for p in (percent, 100 - percent))
         room = m.spreads * (high - low)
         limits += [(low - room).alias(f"{m.name}_min"), (high + room).alias(f"{m.name}_max")]
-    return cut_lineage(groups.select("lang", "source", *limits), "quality_limits")
+    return cut_lineage(sketches.select("lang", "source", *limits), "quality_limits")
 
 
 def judged(rows: DataFrame, limits: DataFrame) -> DataFrame:

@@ -2,9 +2,10 @@
 
 Three patterns find credentials by their form: assignments to names such as
 ``password``, access keys, and long hexadecimal strings.  All other long strings
-are candidates.  Each gets the alphabet it seems to be encoded in, and a battery of tests: a chi-squared test of the alphabet's uniformity
-asks whether the characters repeat as in ordinary strings, and a runs test and
-a serial-correlation test whether their order has a pattern.  As short strings
+are candidates.  Each gets the alphabet it seems to be encoded in, and a
+battery of tests: a chi-squared test of the alphabet's uniformity asks whether
+the characters repeat as in ordinary strings, and a runs test and a
+serial-correlation test whether their order has a pattern.  As short strings
 prove little, the false discovery rate is held separately for each band of
 lengths, over the candidates of the whole corpus.  Only DataFrame functions
 are used.
@@ -75,29 +76,42 @@ def _chance(value: Column) -> Column:
     is_hex = F.rlike(value, F.lit("^(?:[0-9a-f]+|[0-9A-F]+)$"))
     size, agree = (F.when(is_hex, F.lit(a)).otherwise(F.lit(b)).cast("double")
                    for a, b in zip(HEX_ALPHABET, WORD_ALPHABET))
-    chars = F.split(value, "")
-    squares = F.aggregate(F.array_distinct(chars), F.lit(0.0), lambda s, c: s + F.pow(
+    squares = F.aggregate(F.array_distinct(F.split(value, "")), F.lit(0.0), lambda s, c: s + F.pow(
         n - F.length(F.replace(value, c, F.lit(""))), F.lit(2.0)))
     chi2 = size * squares / n - n
     shift = (n - 1) * (size * agree - 1)
     uniform = _normal((chi2 - (size - 1 + shift)) / F.sqrt(2 * (size - 1 + 2 * shift)))
-    # Places of the characters in their alphabet, from -1 to 1.
+    # Places of the characters in their alphabet, from -1 to 1, are summed up in one pass.
     order = F.lit("0123456789abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ+/-_=")
-    place = F.transform(chars, lambda c: 2.0 * F.instr(order, F.when(is_hex, F.lower(c)).otherwise(
-        c)) / size - 1)
-    steps = F.sequence(F.lit(1), n - 1)
-    high = F.aggregate(place, F.lit(0.0), lambda s, x: s + F.when(x > 0, 1.0).otherwise(0.0))
-    runs = 1 + F.aggregate(steps, F.lit(0.0), lambda s, i: s + F.when(
-        (F.get(place, i) > 0) != (F.get(place, i - 1) > 0), 1.0).otherwise(0.0))
-    both = 2 * high * (n - high)
-    runs_z = (runs - 1 - both / n) / F.sqrt(F.greatest(
-        both * (both - n) / (n * n * (n - 1.0)), F.lit(0.01)))
-    mean = F.aggregate(place, F.lit(0.0), lambda s, x: s + x) / n
-    spread = F.aggregate(place, F.lit(1e-9), lambda s, x: s + (x - mean) * (x - mean))
-    serial = F.aggregate(steps, F.lit(0.0), lambda s, i: s + (F.get(place, i) - mean)
-                         * (F.get(place, i - 1) - mean)) / spread * F.sqrt(n)
-    return F.when((F.abs(runs_z) > ORDER_LIMIT) | (F.abs(serial) > ORDER_LIMIT),
-                  F.lit(1.0)).otherwise(uniform)
+    names = ("n", "first", "last", "high", "changes", "total", "squares", "products")
+    state = "struct<" + ",".join(f"{c}:double" for c in names) + ">"
+
+    def add(s, place):
+        begins = s["n"] == 0
+        new = (s["n"] + 1, F.when(begins, place).otherwise(s["first"]), place,
+               s["high"] + (place > 0).cast("double"),
+               s["changes"] + (~begins & ((place > 0) != (s["last"] > 0))).cast("double"),
+               s["total"] + place, s["squares"] + place * place,
+               s["products"] + place * s["last"])
+        return F.struct(*[x.cast("double").alias(c) for x, c in zip(new, names)])
+
+    def has_pattern(s):
+        n, high, mean = s["n"], s["high"], s["total"] / s["n"]
+        both = 2 * high * (n - high)
+        runs_z = (s["changes"] - both / n) / F.sqrt(F.greatest(
+            both * (both - n) / (n * n * (n - 1.0)), F.lit(0.01)))
+        spread = F.greatest(s["squares"] - n * mean * mean, F.lit(1e-9))
+        serial = (s["products"] - mean * (2 * s["total"] - s["first"] - s["last"])
+                  + (n - 1) * mean * mean) / spread * F.sqrt(n)
+        return (F.abs(runs_z) > ORDER_LIMIT) | (F.abs(serial) > ORDER_LIMIT)
+
+    places = F.transform(
+        F.split(F.when(is_hex, F.lower(value)).otherwise(value), ""), lambda c: F.instr(order, c))
+    scaled = F.transform(places, lambda x: 2.0 * x)
+    patterned = F.aggregate(
+        F.zip_with(scaled, F.array_repeat(size, n), lambda x, k: x / k - 1),
+        F.struct(*[F.lit(0.0).alias(c) for c in names]).cast(state), add, has_pattern)
+    return F.when(patterned, F.lit(1.0)).otherwise(uniform)
 
 
 def scanned(docs: DataFrame) -> DataFrame:

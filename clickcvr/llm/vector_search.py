@@ -8,8 +8,8 @@ along to all others, where most leaves then need no look.
 
 Components are whole numbers, so scores are exact.  Vectors that are NULL or
 hold NULL or non-finite components take no part, and only vectors of equal
-length are compared.  Ties go to the smaller id; repeated rows are candidates
-one by one.
+length are compared.  Ties go to the smaller id.  A repeated row counts once, as
+a query and as a candidate.
 """
 
 from __future__ import annotations
@@ -102,10 +102,10 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     Both sides have ``vec_id`` and ``v``, an array of whole numbers.  Queries
     meet a shard in blocks, so a task holds one shard and one block.
     """
-    vectors = cut_lineage(vectors, "search_vectors")
+    vectors = cut_lineage(vectors.distinct(), "search_vectors")
     shards = max(1, -(-vectors.count() // SHARD_ROWS))
     shard = F.pmod(F.xxhash64("vec_id"), F.lit(shards)).cast("int")
-    asked = queries.select(F.col("vec_id").alias("query_id"), "v", F.size("v").alias("dim"),
+    asked = queries.distinct().select(F.col("vec_id").alias("query_id"), "v", F.size("v").alias("dim"),
                            shard.alias("home"))
     asked = cut_lineage(asked, "search_queries")
     blocks = max(1, -(-asked.count() // QUERY_ROWS))
