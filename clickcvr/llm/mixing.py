@@ -7,7 +7,8 @@ to end and cut into blocks of equal word counts.  The points of the golden
 ratio sequence are mapped through the sources' cumulative shares, so each slot
 of the schedule names a source and the sources alternate as evenly as their
 weights allow; the k-th slot of a source takes its k-th block, starting over
-when the blocks run out.
+when the blocks run out.  The last block is cut where the target is reached, so
+small sources meet theirs as well.
 
 A NULL text has no words and is never taken; a NULL source is a source of its
 own, last in order.  Repeated rows are taken one by one.  The shuffle depends
@@ -26,6 +27,8 @@ from clickcvr.session import cut_lineage
 WEIGHTS = (5, 2, 1)
 GOLDEN = 0.6180339887498949
 GRID = 4096
+# Slots that are counted, listed or written together.
+RUN = 50_000
 
 
 def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS,
@@ -58,19 +61,20 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS,
 
 
 def schedule(sources: DataFrame, block_words: int) -> DataFrame:
-    """One row per block that the mix takes: ``source_no``, ``turn``, ``block`` and ``slot``.
+    """One row per block that the mix takes: ``source_no``, ``turn``, ``block``, ``slot``, ``upto``.
 
-    ``sources`` is a written table.  A source whose last turns find no slot in
-    the sequence takes them after its end (NULL slot).
+    ``sources`` is a written table.  The last turn of a source takes only the
+    first ``upto`` words of its block; elsewhere that is NULL.  A source whose
+    last turns find no slot in the sequence takes them after its end.
     """
     spark = sources.sparkSession
-    size, target = F.col("source_size"), F.col("target")
+    size, words = F.col("source_size"), F.round("target").cast("long")
     blocks = F.ceil(size / block_words)
-    epochs = F.floor(target / size)
-    turns = F.least(3 * blocks, epochs * blocks
-                    + F.round((target - epochs * size) / block_words)).cast("long")
+    rest = words % size
     table = sources.filter("source_size > 0").select(
-        "source_no", blocks.alias("blocks"), turns.alias("turns")).filter("turns > 0")
+        "source_no", blocks.alias("blocks"), rest.alias("rest"),
+        (F.floor(words / size) * blocks + F.ceil(rest / block_words)).alias("turns")
+    ).filter("turns > 0")
     total = table.agg(F.sum("turns")).first()[0] or 0
     upto = F.sum("turns").over(Window.orderBy("source_no"))
     shares = table.withColumn("high", upto / F.lit(max(total, 1))).withColumn(
@@ -83,11 +87,17 @@ def schedule(sources: DataFrame, block_words: int) -> DataFrame:
         "point", point - F.floor(point)).withColumn("cell", F.floor(F.col("point") * GRID))
     slots = cut_lineage(points.join(shares, "cell").filter("point >= low AND point < high")
                         .select("slot", "source_no"), "mix_slots")
-    ranked = running_start(slots, "source_no", F.floor(F.col("slot") / 50_000), ["slot"], "turn")
-    every = table.select("source_no", "blocks", F.explode(
-        F.sequence(F.lit(0).cast("long"), F.col("turns") - 1)).alias("turn"))
+    ranked = running_start(slots, "source_no", F.floor(F.col("slot") / RUN), ["slot"], "turn")
+    # Turns are listed in runs of bounded length, dealt to many tasks.
+    begin, last = F.col("begin"), F.col("turns") - 1
+    every = table.withColumn("begin", F.explode(F.sequence(F.lit(0).cast("long"), last, F.lit(RUN)))
+                             ).repartition("source_no", "begin").withColumn(
+        "turn", F.explode(F.sequence(begin, F.least(begin + RUN - 1, last))))
+    final = (F.col("turn") == last) & (F.col("rest") > 0)
     return every.join(ranked, ["source_no", "turn"], "left").select(
-        "source_no", "turn", (F.col("turn") % F.col("blocks")).alias("block"), "slot")
+        "source_no", "turn", (F.col("turn") % F.col("blocks")).alias("block"),
+        F.coalesce("slot", F.lit(total)).alias("slot"),
+        F.when(final, (F.col("rest") - 1) % block_words + 1).alias("upto"))
 
 
 def mix_plan(rows: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_epochs: int = 3,
@@ -96,7 +106,8 @@ def mix_plan(rows: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_epochs: in
 
     ``rows`` is a written table with a unique ``row_id``, ``source`` and
     ``size``; the result adds ``source_size``, ``target``, ``taken`` and
-    ``first_slot``, the row's first place in the schedule.
+    ``slots``, the row's places in the schedule in order, one for each time its
+    first block is taken.
     """
     sources = cut_lineage(source_targets(rows, weights, max_epochs), "mix_sources")
     numbered = cut_lineage(
@@ -111,11 +122,18 @@ def mix_plan(rows: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_epochs: in
         F.floor(F.col("start") / block_words),
         F.floor((end - 1) / block_words))).alias("block"))
     uses = schedule(sources, block_words).groupBy("source_no", "block").agg(
-        F.count("*").alias("uses"), F.min("slot").alias("slot"))
-    inside = (F.least(F.col("end"), (F.col("block") + 1) * block_words)
-              - F.greatest(F.col("start"), F.col("block") * block_words))
+        F.count_if(F.col("upto").isNull()).alias("whole"), F.max("upto").alias("upto"),
+        F.sort_array(F.collect_list("slot")).alias("slots"))
+    block_start = F.col("block") * block_words
+
+    def words_before(limit):
+        return F.greatest(F.lit(0), F.least(F.col("end"), block_start + limit)
+                          - F.greatest(F.col("start"), block_start))
+
     taken = pieces.join(uses, ["source_no", "block"]).groupBy("row_id").agg(
-        F.sum(inside * F.col("uses")).alias("taken"), F.min("slot").alias("first_slot"))
+        F.sum(words_before(F.lit(block_words)) * F.col("whole")
+              + F.when(F.col("upto").isNull(), 0).otherwise(words_before(F.col("upto")))).alias("taken"),
+        F.min_by("slots", "block").alias("slots"))
     return numbered.join(taken, "row_id", "left").withColumn(
         "taken", F.coalesce("taken", F.lit(0)).cast("long"))
 
@@ -125,21 +143,25 @@ def mix_report(docs: DataFrame) -> DataFrame:
     rows = cut_lineage(docs.select("doc_id", "source", word_count(F.col("text")).alias("size"))
                        .withColumn("row_id", F.monotonically_increasing_id()), "mix_sizes")
     return mix_plan(rows).select(
-        "doc_id", "size", "source_size", "target", "taken", "first_slot")
+        "doc_id", "size", "source_size", "target", "taken", F.get("slots", F.lit(0)).alias("first_slot"))
 
 
 def mixed(docs: DataFrame) -> DataFrame:
     """The documents of the mix, each as often as it is taken, with their own columns.
 
     Whole documents are taken: a document cut by the end of its source's last
-    turn counts if more than half of it lies before the cut.
+    turn counts if more than half of it lies before the cut.  The rows of each
+    file lie in the order of the schedule, so that a reader meets the sources
+    in their shares all along.
     """
     rows = cut_lineage(docs.select(F.struct("*").alias("row"))
                        .withColumn("row_id", F.monotonically_increasing_id()), "mix_documents")
     sizes = cut_lineage(rows.select("row_id", F.col("row.source").alias("source"),
                                     word_count(F.col("row.text")).alias("size")), "mix_sizes")
-    copies = mix_plan(sizes).filter("taken > 0").select(
-        "row_id", F.round(F.col("taken") / F.col("size")).cast("int").alias("copies"))
-    return (rows.join(copies.filter("copies > 0"), "row_id")
-            .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
-            .select("row.*"))
+    copies = F.round(F.col("taken") / F.col("size")).cast("int")
+    taken = mix_plan(sizes).filter("taken > 0").withColumn("copies", copies).filter(
+        "copies > 0").select("row_id", F.explode(F.sequence(F.lit(0), F.col("copies") - 1))
+                             .alias("copy"), "slots").select(
+        "row_id", F.coalesce(F.get("slots", F.col("copy")), F.element_at("slots", -1)).alias("slot"))
+    return (rows.join(taken, "row_id").repartition(F.floor(F.col("slot") / RUN))
+            .sortWithinPartitions("slot", "row_id").select("row.*"))
