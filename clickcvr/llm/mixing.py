@@ -27,8 +27,8 @@ from clickcvr.session import cut_lineage
 WEIGHTS = (5, 2, 1)
 GOLDEN = 0.6180339887498949
 GRID = 4096
-# Slots that are counted, listed or written together.
-RUN = 50_000
+# Slots that are counted or listed together, and slots whose documents are written together.
+RUN, WRITTEN = 50_000, 8_000
 
 
 def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS,
@@ -163,5 +163,5 @@ def mixed(docs: DataFrame) -> DataFrame:
         "copies > 0").select("row_id", F.explode(F.sequence(F.lit(0), F.col("copies") - 1))
                              .alias("copy"), "slots").select(
         "row_id", F.coalesce(F.get("slots", F.col("copy")), F.element_at("slots", -1)).alias("slot"))
-    return (rows.join(taken, "row_id").repartition(F.floor(F.col("slot") / RUN))
+    return (rows.join(taken, "row_id").repartition(F.floor(F.col("slot") / WRITTEN))
             .sortWithinPartitions("slot", "row_id").select("row.*"))
