@@ -1,10 +1,10 @@
-"""What was known about a key before a row's own day."""
+"""What was known about a key before a row's own day, and what a buyer did before a purchase."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickcvr.config import LABEL
@@ -61,3 +61,47 @@ def attach_history(rows: DataFrame, counts: DataFrame, keys: Mapping[str, str] =
         rows = rows.withColumns({f"{name}_{c}": _total_before(F.col("__days"), c)
                                  for c in ("clicks", "conversions")}).select(*columns)
     return rows
+
+
+def before_each_second(clicks: DataFrame, keys: list[str], ts: str = "context_timestamp",
+                       **amounts: Column) -> DataFrame:
+    """Per ``keys`` and second of a click, the sums of ``amounts`` over the seconds before.
+
+    Clicks of one second are added up first, so the window over a key holds at
+    most one row per second of the log, however heavy the key.
+    """
+    seconds = clicks.groupBy(*keys, ts).agg(*[F.sum(a).alias(n) for n, a in amounts.items()])
+    before = Window.partitionBy(*keys).orderBy(ts).rowsBetween(Window.unboundedPreceding, -1)
+    return seconds.select(*keys, ts, *[F.coalesce(F.sum(n).over(before), F.lit(0)).alias(n)
+                                       for n in amounts])
+
+
+def purchase_history(clicks: DataFrame, label: str = LABEL) -> DataFrame:
+    """What each buyer clicked in the seconds before a purchase, one row per purchase.
+
+    Adds ``earlier_clicks``, ``item_clicks``, ``shop_clicks``, ``category_clicks``,
+    ``rival_shops`` and ``seconds_in_category`` to the purchases.  The counts
+    are running totals looked up at the purchase's second, so a buyer's clicks
+    and purchases are never paired with each other.
+    """
+    ts, category, one = "context_timestamp", ["user_id", "item_category_list"], F.lit(1)
+    rows = clicks.filter(F.col(label) == 1)
+    for name, keys in {"earlier_clicks": ["user_id"], "item_clicks": ["user_id", "item_id"],
+                       "shop_clicks": ["user_id", "shop_id"]}.items():
+        rows = rows.join(before_each_second(clicks, keys, **{name: one}), [*keys, ts], "left")
+    # A shop is new to a buyer in a category at its first click there.
+    first = clicks.groupBy(*category, "shop_id").agg(F.min(ts).alias("__first"))
+    seen = clicks.select(*category, ts, one.alias("__click"), F.lit(0).alias("__new")).unionByName(
+        first.select(*category, F.col("__first").alias(ts), F.lit(0).alias("__click"),
+                     one.alias("__new")))
+    begun = first.groupBy(*category).agg(F.min("__first").alias("__begun"))
+    rows = (rows.join(before_each_second(seen, category, category_clicks=F.col("__click"),
+                                         __shops=F.col("__new")), [*category, ts], "left")
+            .join(first, [*category, "shop_id"], "left").join(begun, category, "left"))
+    known = F.coalesce((F.col("__first") < F.col(ts)).cast("int"), F.lit(0))
+    counts = ("earlier_clicks", "item_clicks", "shop_clicks", "category_clicks")
+    return rows.select(
+        *clicks.columns, *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in counts],
+        (F.coalesce("__shops", F.lit(0)) - known).cast("long").alias("rival_shops"),
+        F.when(F.col("__begun") < F.col(ts), F.col(ts) - F.col("__begun")).alias(
+            "seconds_in_category"))

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from clickcvr.config import LABEL, PRESET, ROW_SEQ
 from clickcvr.functions.lists import predicted_properties
 from clickcvr.functions.time import day_index
-from clickcvr.operators.history import HISTORY_KEYS, attach_history, daily_counts
+from clickcvr.operators.history import (HISTORY_KEYS, attach_history, daily_counts,
+                                        purchase_history)
 from clickcvr.operators.profiling import value_distances
 from clickcvr.operators.stats import with_day_hour
 from clickcvr.plans.sql import ALL_SPLITS, DAY, HOUR
@@ -98,3 +99,28 @@ FROM (SELECT split, row_seq, coalesce(string_split(item_property_list, ';'), [])
                  lambda p: p NOT IN ('', '-1'))), []) AS w
       FROM {ALL_SPLITS})
 """
+
+
+def purchase_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each buyer clicked before a purchase: the item, the shop, and rivals in the category."""
+    clicks = read_train(spark, data_dir).select(
+        ROW_SEQ, "user_id", "item_id", "shop_id", "item_category_list", "context_timestamp", LABEL)
+    return purchase_history(clicks).select(
+        ROW_SEQ, "user_id", "earlier_clicks", "item_clicks", "shop_clicks", "category_clicks",
+        "rival_shops", "seconds_in_category")
+
+
+PURCHASE_PATHS_SQL = """
+SELECT p.row_seq, p.user_id, count(c.row_seq) AS earlier_clicks,
+       count(*) FILTER (WHERE c.item_id = p.item_id) AS item_clicks,
+       count(*) FILTER (WHERE c.shop_id = p.shop_id) AS shop_clicks,
+       count(*) FILTER (WHERE c.item_category_list = p.item_category_list) AS category_clicks,
+       count(DISTINCT CASE WHEN c.item_category_list = p.item_category_list
+                                AND c.shop_id <> p.shop_id THEN c.shop_id END) AS rival_shops,
+       p.context_timestamp - min(CASE WHEN c.item_category_list = p.item_category_list
+                                      THEN c.context_timestamp END) AS seconds_in_category
+FROM ad_train p LEFT JOIN ad_train c
+     ON c.user_id = p.user_id AND c.context_timestamp < p.context_timestamp
+WHERE p.is_trade = 1
+GROUP BY p.row_seq, p.user_id, p.context_timestamp
+"""

@@ -13,6 +13,7 @@ CASES = [
     (history.conversion_history_features, history.CONVERSION_HISTORY_FEATURES_SQL),
     (history.training_day_similarity, history.TRAINING_DAY_SIMILARITY_SQL),
     (history.search_property_match, history.SEARCH_PROPERTY_MATCH_SQL),
+    (history.purchase_paths, history.PURCHASE_PATHS_SQL),
 ]
 
 
