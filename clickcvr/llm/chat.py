@@ -7,7 +7,8 @@ text are escaped: ``<|`` gets a backslash after its first character, and one
 more if it has some already, which can be undone exactly.
 
 Turns are ordered by number (missing numbers first), then role and text.  NULL
-roles and texts are empty strings; repeated rows are repeated turns.  A
+roles and texts are empty strings; repeated rows are repeated turns.  Turns
+without a conversation id form one conversation, whose id is NULL.  A
 conversation without an assistant has an empty mask.
 """
 
@@ -26,7 +27,8 @@ from pyspark.sql import functions as F
 from clickcvr.llm.tokens import chat_tokenizer, tokenizer_dir
 
 START, BODY, END = MARKERS = ("<|im_start|>", "<|im_body|>", "<|im_end|>")
-SCHEMA = ("conv_id long, formatted string, ids array<int>, loss_tokens array<int>, "
+# Ids travel as text, as pandas would round whole numbers beside a NULL.
+SCHEMA = ("conv_id string, formatted string, ids array<int>, loss_tokens array<int>, "
           "loss_spans array<struct<start:int,end:int>>")
 
 _OPEN, _ESCAPED = re.compile(r"<(\\*)\|"), re.compile(r"<\\(\\*)\|")
@@ -84,7 +86,7 @@ def format_chats(turns: DataFrame, tokenizers: str | None = None) -> DataFrame:
     """
     folder = tokenizers or tokenizer_dir()
 
-    def one(conv_id: int, rows: list[tuple[str, str]]) -> tuple:
+    def one(conv_id: str | None, rows: list[tuple[str, str]]) -> tuple:
         chat = render(rows)
         encoded = chat_tokenizer(folder, MARKERS).encode(chat.text, add_special_tokens=False)
         offsets = np.array(encoded.offsets, dtype=np.int64).reshape(-1, 2)
@@ -114,12 +116,13 @@ def format_chats(turns: DataFrame, tokenizers: str | None = None) -> DataFrame:
     plain = turns.select("conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"),
                          F.coalesce("text", F.lit("")).alias("text"))
     return (plain.repartition("conv_id").sortWithinPartitions("conv_id", "turn", "role", "text")
-            .select("conv_id", "role", "text").mapInPandas(run, SCHEMA))
+            .select(F.col("conv_id").cast("string"), "role", "text").mapInPandas(run, SCHEMA)
+            .withColumn("conv_id", F.col("conv_id").cast("long")))
 
 
 def chat_report(turns: DataFrame) -> DataFrame:
     """Digests of every formatted conversation, read back from its text and mask."""
-    schema = ("conv_id long, n_turns long, turns_sha256 string, loss_chars long, "
+    schema = ("conv_id string, n_turns long, turns_sha256 string, loss_chars long, "
               "loss_sha256 string, formatted_chars long")
 
     def digest(text: str) -> str:
@@ -136,4 +139,5 @@ def chat_report(turns: DataFrame) -> DataFrame:
                             len(loss), digest(loss), len(text)))
             yield pd.DataFrame(out, columns=[c.split()[0] for c in schema.split(", ")])
 
-    return format_chats(turns).select("conv_id", "formatted", "loss_spans").mapInPandas(run, schema)
+    chats = format_chats(turns).select(F.col("conv_id").cast("string"), "formatted", "loss_spans")
+    return chats.mapInPandas(run, schema).withColumn("conv_id", F.col("conv_id").cast("long"))
