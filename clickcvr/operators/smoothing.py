@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from clickcvr.session import cut_lineage
 
 # Points per side of the searched square, and its first half width in logits and logarithms.
-SIDE, FIRST_WIDTH = 17, 12.0
+SIDE, FIRST_WIDTH = 13, 12.0
 # The search ends when all points of a square are this close in log-likelihood.
 CLOSE = 1e-4
 # Steps that carry a small argument to where the series for ln Gamma is exact enough.
@@ -29,7 +29,8 @@ def log_rising(x: Column, k: Column) -> Column:
     Stirling's series, with the large terms of both ends cancelled by hand.
     """
     def rest(y):
-        return 1 / (12 * y) - 1 / (360 * y ** 3) + 1 / (1260 * y ** 5) - 1 / (1680 * y ** 7)
+        square = y * y
+        return (1 / 12 - (1 / 360 - (1 / 1260 - 1 / 1680 / square) / square) / square) / y
 
     y = x + SHIFT
     steps = reduce(Column.__mul__, [1 + k / (x + i) for i in range(SHIFT)])
