@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import pytest
+
 from clickcvr.operators.cleaning import cap_heavy_users, dedup_keep_first
+from clickcvr.operators.matrix import apply_label_codes, fit_label_codes
 
 
 def plan(df):
@@ -24,3 +27,15 @@ def test_heavy_users_are_dropped_in_place(spark):
     kept = cap_heavy_users(df, 2)
     assert "SortMergeJoin" not in plan(kept)
     assert sorted(tuple(r) for r in kept.collect()) == [(1, at + 86400), (2, at), (2, at)]
+
+
+@pytest.mark.parametrize("most", [0, 100])
+def test_codes_of_any_number_of_values(spark, most):
+    rows = [(i, None if i % 5 == 0 else i % 12, f"v{i % 3}") for i in range(60)] * 2
+    df = spark.createDataFrame(rows, "row_seq long, a int, b string")
+    codes = fit_label_codes(df, ["a", "b"])
+    coded = apply_label_codes(df, codes, ["a", "b"], ["row_seq"], most)
+    assert ("SortMergeJoin" in plan(coded) or "Exchange hash" in plan(coded)) <= (most == 0)
+    rank = {v: i for i, v in enumerate([None, *sorted({str(a) for _, a, _ in rows if a is not None})])}
+    want = [(i, rank[None if a is None else str(a)], int(b[1:])) for i, a, b in rows]
+    assert sorted(tuple(r) for r in coded.collect()) == sorted(want)
