@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from clickcvr.config import TreeSettings
+from clickcvr.operators.boosting import BoostedModel, fit_sample, grow
 from clickcvr.operators.cleaning import cap_heavy_users, dedup_keep_first
 from clickcvr.operators.matrix import apply_label_codes, fit_label_codes
 
@@ -39,3 +43,17 @@ def test_codes_of_any_number_of_values(spark, most):
     rank = {v: i for i, v in enumerate([None, *sorted({str(a) for _, a, _ in rows if a is not None})])}
     want = [(i, rank[None if a is None else str(a)], int(b[1:])) for i, a, b in rows]
     assert sorted(tuple(r) for r in coded.collect()) == sorted(want)
+
+
+def test_margins_go_from_step_to_step(spark):
+    df = spark.range(3000).select(
+        (F.col("id") % 50).cast("double").alias("x"), (F.col("id") % 7).cast("double").alias("z"),
+        (F.xxhash64("id") % 100 < F.col("id") % 50).cast("int").alias("y"))
+    settings = TreeSettings(learning_rate=0.3)
+    model, sample = BoostedModel(("x", "z"), -1.0, 0.3), fit_sample(df, ["x", "z"], "y", settings)
+    for n in (2, 3):
+        model, sample = grow(sample, model, settings, n)
+    assert len(model.trees) == 5
+    margins = np.sort(np.frombuffer(sample.margins.first()[0]))
+    values = np.array([(r.x, r.z) for r in df.collect()])
+    assert np.allclose(margins, np.sort(model.margins(values)), rtol=0, atol=1e-12)
