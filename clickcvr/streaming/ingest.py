@@ -44,9 +44,11 @@ def start_ingest(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_
         earlier = _headers_so_far(session, out_dir, batch_id)
         # Header lines of files that began in an earlier batch join this
         # batch's lines, so a file split across batches is still bound by name.
-        known = heads if earlier is None else heads.unionByName(
-            earlier.join(heads.select("file_name"), "file_name", "left_anti"))
+        # Those of other files are left out, or every batch would carry them all.
         body = batch.filter(F.col("line_no") != 1)
+        known = heads if earlier is None else heads.unionByName(
+            earlier.join(heads.select("file_name"), "file_name", "left_anti")
+            .join(body.select("file_name").distinct(), "file_name", "left_semi"))
         checked = check_lines(known.unionByName(body)).persist(StorageLevel.MEMORY_AND_DISK)
         typed, quarantine = split_checked(checked)
         typed.write.mode("overwrite").parquet(f"{out_dir}/typed/batch_id={batch_id}")
