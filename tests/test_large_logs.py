@@ -57,3 +57,12 @@ def test_margins_go_from_step_to_step(spark):
     margins = np.sort(np.frombuffer(sample.margins.first()[0]))
     values = np.array([(r.x, r.z) for r in df.collect()])
     assert np.allclose(margins, np.sort(model.margins(values)), rtol=0, atol=1e-12)
+
+
+def test_growing_gets_a_row_per_feature(spark):
+    df = spark.range(3000).select((F.col("id") % 50).cast("double").alias("x"),
+                                  (F.col("id") % 2).cast("int").alias("y"))
+    sample = fit_sample(df, ["x"], "y", TreeSettings())
+    assert sample.n == 3000
+    sizes = sample.columns.orderBy("feature").select(F.length("data")).collect()
+    assert [r[0] for r in sizes] == [3000, 8 * 3000]
