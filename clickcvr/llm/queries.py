@@ -24,8 +24,9 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Documents in 24 even shards, with equal texts in one shard where they fit."""
-    return sharding.shard_report(read_table(spark, data_dir, "documents"))
+    """Documents in 24 even shards, equal texts and those with common lines together if they fit."""
+    docs = read_table(spark, data_dir, "documents")
+    return sharding.shard_report(docs, links=sharding.shared_lines(docs))
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:

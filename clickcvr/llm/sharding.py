@@ -26,6 +26,7 @@ placed one by one.
 
 from __future__ import annotations
 
+import math
 from collections import defaultdict
 
 from pyspark.sql import Column, DataFrame
@@ -207,6 +208,24 @@ def sharded(rows: DataFrame, shards: int = 24, links: DataFrame | None = None) -
     return running_start(state, "shard", cell, ["row_id"], "slot")
 
 
+def shared_lines(docs: DataFrame) -> DataFrame:
+    """Pairs ``a`` and ``b`` of document ids that connect all documents with a line in common.
+
+    The documents of a line are dealt into cells.  Each is linked to the first
+    of its cell, and these to the first of all, so that even a line that all
+    documents have gives one link for each, and none of them has most links.
+    """
+    lines = F.filter(F.split("text", "\n"), lambda x: F.trim(x) != "")
+    cells = math.isqrt(docs.count()) + 1
+    held = cut_lineage(
+        docs.select("doc_id", F.explode(F.transform(lines, lambda x: F.xxhash64(x))).alias("line"))
+        .groupBy("line", F.pmod(F.xxhash64("doc_id"), F.lit(cells)).alias("cell"))
+        .agg(F.collect_set("doc_id").alias("ids")), "shard_lines")
+    firsts = held.groupBy("line").agg(F.collect_set(F.array_min("ids")).alias("ids"))
+    return held.select("ids").unionAll(firsts.select("ids")).filter(F.size("ids") > 1).select(
+        F.explode("ids").alias("a"), F.array_min("ids").alias("b")).filter("a != b")
+
+
 def shard_report(docs: DataFrame, shards: int = 24, links: DataFrame | None = None) -> DataFrame:
     """Shard and slot of every document, with its size in bytes and its text's checksum.
 

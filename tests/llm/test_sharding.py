@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from clickcvr.llm import sharding
+from clickcvr.llm import queries, sharding
 
 
 @pytest.mark.parametrize("sizes, shards, spread", [
@@ -62,3 +62,17 @@ def test_empty_links_change_nothing(spark):
     plain, linked = (sharding.shard_report(docs, 3, links).drop("grown_shard").collect()
                      for links in (None, none))
     assert sorted(plain) == sorted(linked)
+
+
+def test_documents_with_a_common_line_meet(spark, tmp_path):
+    """Each group of four has one line in common; blank lines and NULL texts link nothing."""
+    n = 480
+    rows = [(i, f"own line {i}\n \ncommon line {i % 120}") for i in range(n)] + [(n, None), (None, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    links = {(r.a, r.b) for r in sharding.shared_lines(docs).collect()}
+    assert all(a % 120 == b % 120 for a, b in links) and len({a for a, _ in links}) == n - 120
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    found = queries.balanced_shards(spark, str(tmp_path)).collect()
+    counts = Counter(r.shard for r in found)
+    assert len(found) == n + 2 and max(counts.values()) - min(counts.values()) <= 1
+    assert cut({r.doc_id: r.shard for r in found}, links) < len(links) / 4
