@@ -6,7 +6,6 @@ import base64
 import functools
 import json
 import os
-import re
 
 import numpy as np
 import tiktoken
@@ -14,8 +13,6 @@ from tokenizers import AddedToken, Tokenizer, processors
 
 # Split pattern of the 50k byte-level vocabulary.
 PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-# A space that the pattern may group with other white space around it.
-_LOOSE_SPACE = re.compile(r"\s (?:\s|$)")
 
 
 def tokenizer_dir() -> str:
@@ -26,14 +23,11 @@ def tokenizer_dir() -> str:
 class WordEncoder:
     """Token ids of whole texts, as little-endian unsigned 32-bit integers.
 
-    The split pattern always starts a new piece at a space that follows a
-    visible character.  So texts are cut there and the ids of each part are
-    kept and reused, which saves most of the work on natural text.  Texts with
-    longer white space are encoded in one go.  Those that hold an added token,
-    such as ``<|endoftext|>``, go to the full tokenizer, which gives it one id.
+    A text is encoded in one call.  Those that hold an added token, such as
+    ``<|endoftext|>``, go to the full tokenizer, which gives it one id.
     """
 
-    def __init__(self, folder: str, max_parts: int = 200_000):
+    def __init__(self, folder: str):
         self._full = os.path.join(folder, "byte_bpe_50k.json")
         with open(self._full, encoding="utf-8") as f:
             self._added = [t["content"] for t in json.load(f)["added_tokens"]]
@@ -41,11 +35,6 @@ class WordEncoder:
             ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, f)}
         self._encoding = tiktoken.Encoding("words", pat_str=PATTERN, mergeable_ranks=ranks,
                                            special_tokens={})
-        self._max_parts = max_parts
-        self._parts: dict[str, bytes] = {}
-
-    def _ids(self, text: str) -> bytes:
-        return self._encoding.encode_to_numpy(text, disallowed_special=()).astype("<u4").tobytes()
 
     @functools.cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -55,19 +44,7 @@ class WordEncoder:
         if any(token in text for token in self._added):
             ids = self._tokenizer.encode(text, add_special_tokens=False).ids
             return np.array(ids, dtype="<u4").tobytes()
-        if _LOOSE_SPACE.search(text):
-            return self._ids(text)
-        first, *rest = text.split(" ")
-        parts = self._parts
-        if len(parts) > self._max_parts:
-            parts.clear()
-        out = [self._ids(first)]
-        for word in rest:
-            ids = parts.get(word)
-            if ids is None:
-                ids = parts[word] = self._ids(" " + word)
-            out.append(ids)
-        return b"".join(out)
+        return self._encoding.encode_to_numpy(text, disallowed_special=()).astype("<u4").tobytes()
 
 
 @functools.lru_cache(maxsize=2)
