@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import threading
+from concurrent.futures import ThreadPoolExecutor
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from clickcvr.config import TreeSettings
-from clickcvr.operators.boosting import BoostedModel, fit_sample, grow
+from clickcvr.operators import boosting
+from clickcvr.operators.boosting import BoostedModel, Grower, boost, draw, fit_sample, grow
 from clickcvr.operators.cleaning import cap_heavy_users, dedup_keep_first
 from clickcvr.operators.matrix import apply_label_codes, fit_label_codes
 
@@ -66,3 +70,46 @@ def test_growing_gets_a_row_per_feature(spark):
     assert sample.n == 3000
     sizes = sample.columns.orderBy("feature").select(F.length("data")).collect()
     assert [r[0] for r in sizes] == [3000, 8 * 3000]
+
+
+def test_threads_grow_the_same_tree():
+    source, n = np.random.default_rng(1), 200_000
+    bins = [source.integers(1, size, n).astype(np.uint8) for size in (60, 9, 30, 50)]
+    labels = (source.random(n) < bins[0] / 100).astype(float)
+    edges = [np.array([-np.inf, *range(1, 63)])] * 4
+    settings = TreeSettings()
+    rows, columns = draw(settings, 0, n, 4)
+    seen = set()
+
+    def each(pool):
+        def mark(f, *items):
+            return pool.map(lambda *x: (seen.add(threading.get_ident()), f(*x))[1], *items)
+        return mark
+
+    alone = Grower(bins, labels, edges, settings).tree(0, np.zeros(n), rows, columns)
+    with ThreadPoolExecutor(2) as pool:
+        shared = Grower(bins, labels, edges, settings, each(pool)).tree(0, np.zeros(n), rows, columns)
+    assert seen and threading.get_ident() not in seen
+    assert alone[0].equals(shared[0]) and (alone[1] == shared[1]).all()
+
+
+def test_needed_trees_do_not_wait_for_losses(spark, monkeypatch):
+    df = spark.range(400).select((F.col("id") % 50).cast("double").alias("x"),
+                                 (F.col("id") % 3 == 0).cast("int").alias("y"))
+    grown, waited, more = [], [], threading.Event()
+
+    def grow_more(*args):
+        grown.append(grow(*args))
+        if len(grown) == 2:
+            more.set()
+        return grown[-1]
+
+    def losses(*args):
+        waited.append(more.wait(60))
+        return real(*args)
+
+    real = boosting.losses_by_tree
+    monkeypatch.setattr(boosting, "grow", grow_more)
+    monkeypatch.setattr(boosting, "losses_by_tree", losses)
+    found = boost(df, ["x"], TreeSettings(max_trees=4, trees_per_task=2), "y", df)
+    assert waited == [True, True] and len(found.curve) == found.trees_built == 4
