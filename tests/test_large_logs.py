@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clickcvr.config import TreeSettings
+from clickcvr.functions.lists import number_of_token
 from clickcvr.operators import boosting
 from clickcvr.operators.boosting import BoostedModel, Grower, boost, draw, fit_sample, grow
 from clickcvr.operators.cleaning import cap_heavy_users, dedup_keep_first
@@ -28,6 +29,14 @@ def test_first_rows_are_kept_in_place(spark):
     assert sorted(r.row_seq for r in kept.collect()) == [0, 2, 3, 6, 6]
 
 
+def test_ids_are_shuffled_as_numbers(spark):
+    numbers = {"8711556975196683348": 8711556975196683348, "-1": -1, "0": 0}
+    texts = ["007", " ", "", " 5", "5 ", "+5", "1.0", "9999999999999999999", "a", None]
+    df = spark.createDataFrame([(t,) for t in [*numbers, *texts]], "token string")
+    found = {r[0]: r[1] for r in df.select("token", number_of_token("token")).collect()}
+    assert found == numbers | dict.fromkeys(texts)
+
+
 def test_heavy_users_are_dropped_in_place(spark):
     at = 1781000000
     rows = [(u, at) for u, n in ((1, 3), (2, 2), (None, 4)) for _ in range(n)] + [(1, at + 86400)]
